@@ -8,7 +8,9 @@ read: Catalyst prunes nested ``_source`` fields down to the parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.categories import Categories, spec_from_catalog
@@ -32,7 +34,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def flatten_log(raw: DataFrame) -> DataFrame:
+def flatten_log(raw: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
     """Lift the record fields out of ``_source`` and date each row by its file.
 
     Fields are null where ``_source`` is null. Columns: log_date, _id,
@@ -44,6 +46,7 @@ def flatten_log(raw: DataFrame) -> DataFrame:
         "file_name",
         "ingest_ts",
         *[F.col("_source").getField(f).alias(f) for f in LOG_FIELDS],
+        *extra,
     )
 
 
