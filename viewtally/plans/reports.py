@@ -245,3 +245,10 @@ SELECT Contract,
 FROM categorized WHERE log_date = DATE '2025-06-01'
 GROUP BY Contract
 """
+
+PERIOD_REPORT_ALL_DAYS_SQL = "WITH " + CATEGORIZED_CTE + f"""
+SELECT Contract,
+  {report_sums_sql()}
+FROM categorized
+GROUP BY Contract
+"""

@@ -8,8 +8,6 @@ so a failed run leaves the previous state readable.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,15 +102,15 @@ def merge_by_id(spark: SparkSession, incoming: DataFrame, root: str) -> DataFram
     return spark.read.parquet(nxt).select(*RECORD_COLUMNS)
 
 
-def upsert_log_records(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Merge the whole log into a table keyed by record id: the first half of
-    the month, then the second, then everything again (a rerun). Returns the
-    table after the last merge."""
+def upsert_log_records(spark: SparkSession, base_dir: str, root: str | None = None,
+                       start: str | None = None, end: str | None = None) -> DataFrame:
+    """Merge the log rows of a day range (all days by default) into the table
+    keyed by record id at ``root`` (a fresh folder when not given), keeping the
+    latest version of every id. Returns the table after the merge."""
     root = root or fresh_dir(spark, "records-by-id")
     log = read_log(spark, base_dir)
-    mid = dt.date(2025, 6, 16)
-    merge_by_id(spark, log.where(F.col("log_date") < F.lit(mid)), root)
-    merge_by_id(spark, log.where(~(F.col("log_date") < F.lit(mid)) | F.col("log_date").isNull()), root)
+    if start is not None or end is not None:
+        log = range_filter(log, start or end, end or start)
     return merge_by_id(spark, log, root)
 
 
