@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.categories import Categories, spec_from_catalog
 from ..functions.days import log_date_of
@@ -25,6 +26,34 @@ INGEST_LEDGER = "ingest_ledger"
 REPORT_REQUESTS = "report_requests"
 APP_CATALOG = "app_catalog"
 
+# Declared schemas of the landed tables that are read as streams.
+VIEW_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("_id", T.StringType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("ingest_ts", T.TimestampNTZType()),
+        T.StructField(
+            "_source",
+            T.StructType(
+                [
+                    T.StructField("Contract", T.StringType()),
+                    T.StructField("Mac", T.StringType()),
+                    T.StructField("AppName", T.StringType()),
+                    T.StructField("TotalDuration", T.LongType()),
+                ]
+            ),
+        ),
+    ]
+)
+
+LOG_LINES_SCHEMA = T.StructType(
+    [
+        T.StructField("file_path", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
