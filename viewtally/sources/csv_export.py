@@ -38,6 +38,11 @@ def write_csv(report: DataFrame, path: str, mode: str = "errorifexists", shuffle
     single.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
+# On reading, only an unquoted empty field is null: a text that never occurs
+# in a report stands in as the null marker, so a quoted "" stays an empty string.
+READ_NULL_MARKER = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an export back with a declared schema (never inferred)."""
     return (
@@ -45,6 +50,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .options(**CSV_OPTIONS)
         .option("multiLine", "true")
         .option("enforceSchema", "false")
+        .option("nullValue", READ_NULL_MARKER)
         .csv(path)
     )
 
