@@ -39,7 +39,9 @@ def category_shares(report: DataFrame, spec: CategorySpec) -> DataFrame:
 
 def kmeans_segments(report: DataFrame, spec: CategorySpec, k: int = DEFAULT_K, seed: int = DEFAULT_SEED,
                     max_iter: int = 30) -> DataFrame:
-    """Contract, segment (0..k-1) and the share features it was clustered on."""
+    """Contract, segment (0..k-1) and the share features it was clustered on; ``k`` is at least 2."""
+    if k < 2:
+        raise ValueError(f"k-means needs at least two segments, got k={k}")
     shares = category_shares(report, spec)
     cols = share_columns(spec)
     features = VectorAssembler(inputCols=cols, outputCol="__features").transform(shares)
