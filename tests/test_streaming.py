@@ -15,6 +15,7 @@ from viewtally.operators import ingest as ing
 from viewtally.operators import reports as ops
 from viewtally.operators.versions import first_arrivals
 from viewtally.session import fresh_dir
+from viewtally.sources.tables import VIEW_LOG_SCHEMA as SPARK_VIEW_LOG_SCHEMA
 from viewtally.sources.tables import flatten_log
 from viewtally.streaming import jobs
 
@@ -42,7 +43,7 @@ def _land(landing: str, name: str, rows: list[dict]) -> None:
 
 def _batch_log(spark):
     rows = WAVE_1 + WAVE_2
-    return flatten_log(spark.createDataFrame(pa.Table.from_pylist(rows, schema=VIEW_LOG_SCHEMA).to_pandas()))
+    return flatten_log(spark.createDataFrame(rows, SPARK_VIEW_LOG_SCHEMA))
 
 
 def _run_in_two_waves(spark, start):
