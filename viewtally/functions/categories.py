@@ -88,7 +88,7 @@ def _nfc(text: str) -> str:
     return unicodedata.normalize("NFC", text)
 
 
-# The default mapping, as the original job hard-codes it: app codes, category
+# The default mapping of the box feed: app codes, category
 # label (Vietnamese), report column and report order. Note that the
 # entertainment category (KPLUS, RELAX) feeds TVDuration while the television
 # category (CHANNEL, VOD) feeds RelaxDuration; the names are kept as they are.

@@ -2,7 +2,7 @@
 
 * period report: one row per contract over a whole range, fixed columns;
 * stacked report: one row per contract and day, fixed columns, optionally
-  without the day column (the original layout);
+  without the day column (the classic layout);
 * single-day report: one row per contract, one column per category present.
 
 Fixed-column reports are one aggregation with one conditional sum per
@@ -56,7 +56,7 @@ def stacked_report(
 ) -> DataFrame:
     """One fixed-column report row per day and contract.
 
-    Without ``keep_day`` the day is dropped, as in the original layout, and
+    Without ``keep_day`` the day is dropped, as in the classic layout, and
     identical rows of different days are legitimate.
     """
     report = categorized.groupBy("log_date", "Contract").agg(*report_measures(spec, include_other))
