@@ -84,7 +84,7 @@ def test_request_validation_on_made_up_requests(spark):
 
 def test_request_rows_equal_the_reports_they_ask_for(spark, sf001):
     out = request_jobs.report_request_outcomes(spark, sf001)
-    rows = request_jobs.run_report_requests(spark, sf001)
+    rows = request_jobs.request_report_rows(spark, sf001)
     ok = out.where("status = 'ok'").orderBy("request_id").collect()
     period = next(r for r in ok if r.kind == "period")
     stacked = next(r for r in ok if r.kind == "stacked")
@@ -96,3 +96,26 @@ def test_request_rows_equal_the_reports_they_ask_for(spark, sf001):
     want = reports.report_stacked_with_day(spark, sf001, s, e)
     got = rows.where(F.col("request_id") == stacked.request_id).select(*want.columns)
     assert rows_of(got) == rows_of(want)
+
+
+def test_request_runner_honours_save_modes_on_rerun(spark, sf001):
+    from viewtally.session import fresh_dir
+
+    target = fresh_dir(spark, "requests-test")
+    first = {r.request_id: (r.status, r.save_mode) for r in request_jobs.run_report_requests(spark, sf001, target).collect()}
+    counts_1 = {r.request_id: r["count"] for r in
+                request_jobs.read_request_reports(spark, target).groupBy("request_id").count().collect()}
+    assert {s for s, _ in first.values()} >= {"written", "replaced", "appended"}
+    second = {r.request_id: r.status for r in request_jobs.run_report_requests(spark, sf001, target).collect()}
+    counts_2 = {r.request_id: r["count"] for r in
+                request_jobs.read_request_reports(spark, target).groupBy("request_id").count().collect()}
+    expected_status = {"overwrite": "replaced", "append": "appended", "error": "target_exists",
+                       "ignore": "ignored"}
+    for rid, (status, mode) in first.items():
+        if status not in ("written", "replaced", "appended"):
+            assert second[rid] == status
+            assert rid not in counts_2
+            continue
+        assert second[rid] == expected_status[mode]
+        factor = 2 if mode == "append" else 1
+        assert counts_2.get(rid, 0) == factor * counts_1.get(rid, 0)

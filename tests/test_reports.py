@@ -143,3 +143,13 @@ def test_merge_by_id_ignores_batching_and_reruns(spark, tiny):
     two = tables.upsert_log_records(spark, tiny, root)
     assert rows_of(one) == rows_of(two)
     assert one.count() == one.select("_id").distinct().count()
+
+
+def test_write_with_preview_computes_once_and_returns_first_rows(spark, tiny, tmp_path):
+    from viewtally.sources.csv_export import write_csv_with_preview
+
+    report = reports.report_period(spark, tiny, "20250601", "20250602")
+    preview = write_csv_with_preview(report, str(tmp_path / "p"), n=2)
+    assert [r.Contract for r in preview] == [None, "C1"]
+    assert read_csv(spark, str(tmp_path / "p"), REPORT_SCHEMA).count() == 5
+    assert not report.is_cached

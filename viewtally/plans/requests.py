@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ..operators import requests as req
+from ..session import fresh_dir
 from ..sources.tables import REPORT_REQUESTS, read_categories, read_log, read_table
 
 
@@ -32,8 +36,8 @@ def report_request_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     return req.request_outcomes(plan, daily)
 
 
-def run_report_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Report rows of every request that can run, all requests in one job.
+def request_report_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Report rows of every request that can run, all requests in one job (nothing written).
 
     Both the outcome check and the reports read the daily (day, contract)
     table; its aggregation appears twice in one plan, so Spark computes the
@@ -45,6 +49,67 @@ def run_report_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return req.run_requests(outcomes, daily, spec)
 
 
+def _existing_requests(spark: SparkSession, reports_path: str) -> DataFrame:
+    """Request ids that already have a report in the kept table (read from its folder names)."""
+    try:
+        return spark.read.parquet(reports_path).select("request_id").distinct()
+    except AnalysisException:
+        return spark.createDataFrame([], "request_id bigint")
+
+
+def run_report_requests(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Answer every report request into the kept table ``target/reports``,
+    partitioned by request id, and return the outcome of each request.
+
+    The log is reduced once to its daily (day, contract) table, which is
+    written to the run folder so every later step reads it instead of the
+    log. A runnable request is then written according to its save mode:
+    ``overwrite`` replaces its earlier report, ``append`` adds to it,
+    ``error`` (the default) and ``ignore`` write only when it has none yet,
+    recorded as ``target_exists`` and ``ignored`` otherwise. Replacing uses
+    dynamic partition overwrite, so other requests' reports are untouched.
+    Outcome columns: request_id, kind, start_date, end_date, save_mode,
+    status, missing_days.
+    """
+    target = target or fresh_dir(spark, "report-requests")
+    run = f"{target}/_runs/{uuid.uuid4().hex[:12]}"
+    daily, spec = _daily(spark, base_dir)
+    daily.write.parquet(f"{run}/daily")
+    daily = spark.read.parquet(f"{run}/daily")
+    plan = req.request_plan(read_table(spark, base_dir, REPORT_REQUESTS))
+    existing = _existing_requests(spark, f"{target}/reports").withColumn("exists", F.lit(True))
+    outcomes = req.request_outcomes(plan, daily).join(existing, "request_id", "left")
+    exists = F.coalesce(F.col("exists"), F.lit(False))
+    ok = F.col("status") == "ok"
+    mode = F.col("save_mode")
+    status = (
+        F.when(~ok, F.col("status"))
+        .when(mode == "overwrite", F.lit("replaced"))
+        .when(mode == "append", F.lit("appended"))
+        .when(exists & (mode == "ignore"), F.lit("ignored"))
+        .when(exists, F.lit("target_exists"))
+        .otherwise(F.lit("written"))
+    )
+    outcomes.withColumn("status", status).drop("exists").write.parquet(f"{run}/outcomes")
+    outcomes = spark.read.parquet(f"{run}/outcomes")
+
+    def rows_for(statuses: tuple[str, ...]) -> DataFrame:
+        chosen = outcomes.where(F.col("status").isin(*statuses)).withColumn("status", F.lit("ok"))
+        return req.run_requests(chosen, daily, spec)
+
+    (
+        rows_for(("replaced", "written")).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("request_id").parquet(f"{target}/reports")
+    )
+    rows_for(("appended",)).write.mode("append").partitionBy("request_id").parquet(f"{target}/reports")
+    return outcomes
+
+
+def read_request_reports(spark: SparkSession, target: str) -> DataFrame:
+    """The kept table of answered requests (``target/reports``)."""
+    return spark.read.parquet(f"{target}/reports")
+
+
 VALIDATE_REPORT_REQUESTS_SQL = r"""
 WITH v AS (
   SELECT request_id,

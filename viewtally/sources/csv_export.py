@@ -11,7 +11,12 @@ written as ``""``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {
@@ -58,3 +63,26 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def part_files(spark: SparkSession, path: str) -> list[str]:
     """The CSV part files of an export folder."""
     return [f for f in spark.read.text(path).inputFiles() if f.rsplit("/", 1)[-1].startswith("part-")]
+
+
+@contextmanager
+def persisted(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
+    """Keep ``df`` computed for the actions inside the block, then release it.
+
+    Blocks lost with an executor are recomputed from the plan, so this only
+    saves work; it never changes results.
+    """
+    df.persist(level)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
+def write_csv_with_preview(report: DataFrame, path: str, n: int = 20, key: str = "Contract",
+                           mode: str = "errorifexists") -> list[Row]:
+    """Write a report as one CSV file and return its first ``n`` rows by ``key``
+    (nulls first), computing the report once for both."""
+    with persisted(report) as r:
+        write_csv(r, path, mode)
+        return r.orderBy(F.col(key).asc_nulls_first()).limit(n).collect()
