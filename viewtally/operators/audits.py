@@ -164,11 +164,12 @@ def day_over_day_change(categorized: DataFrame) -> DataFrame:
     """Per category present anywhere and every day of the span: the day's total,
     the previous calendar day's and the change."""
     daily = categorized.groupBy("Category", "log_date").agg(F.sum("TotalDuration").alias("t"))
-    lo = daily.select(F.min("log_date")).scalar()
-    hi = daily.select(F.max("log_date")).scalar()
-    grid = daily.select("Category").distinct().select(
-        "Category", F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 DAY"))).alias("log_date")
-    )
+    # One row per category; the window over them spans the whole log.
+    everything = Window.partitionBy()
+    per_category = daily.groupBy("Category").agg(F.min("log_date").alias("lo"), F.max("log_date").alias("hi"))
+    grid = per_category.select(
+        "Category", F.min("lo").over(everything).alias("lo"), F.max("hi").over(everything).alias("hi")
+    ).select("Category", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("log_date"))
     w = Window.partitionBy("Category").orderBy("log_date")
     return (
         grid.join(daily, ["Category", "log_date"], "left")
@@ -178,26 +179,26 @@ def day_over_day_change(categorized: DataFrame) -> DataFrame:
     )
 
 
-def stage_totals(df: DataFrame, measures: Sequence[str], name: str) -> DataFrame:
-    """Per contract, the sum of some measure columns of one stage."""
+def measure_sum(measures: Sequence[str]) -> Column:
+    """Row-wise sum of measure columns, nulls counting as 0."""
     total = None
     for m in measures:
         term = F.coalesce(F.col(m), F.lit(0))
         total = term if total is None else total + term
-    return df.groupBy("Contract").agg(sum_or_zero(total).alias(name))
-
-
-def null_safe_outer_join(frames: Sequence[DataFrame], key: str = "Contract") -> DataFrame:
-    """Full outer join of per-key frames, matching null keys to each other."""
-    out = frames[0]
-    for f in frames[1:]:
-        right = f.withColumnRenamed(key, "__k")
-        out = out.join(right, out[key].eqNullSafe(right["__k"]), "full").select(
-            F.when(out[key].isNotNull() | right["__k"].isNull(), out[key]).otherwise(right["__k"]).alias(key),
-            *[c for c in out.columns if c != key],
-            *[c for c in right.columns if c != "__k"],
-        )
-    return out
+    return total
+
+
+def stage_totals(parts: Sequence[DataFrame], names: Sequence[str], key: str = "Contract") -> DataFrame:
+    """Per key, the sum of each named measure over all stage frames.
+
+    Every frame holds the key and some of the measures; they are stacked by
+    name and aggregated once, so the stages never need to be joined. Grouping
+    matches null keys to each other, and a measure missing for a key is 0.
+    """
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    return stacked.groupBy(key).agg(*[sum_or_zero(n).alias(n) for n in names])
 
 
 def reconcile(raw: DataFrame, totals: DataFrame, report: DataFrame, spec: CategorySpec) -> DataFrame:
@@ -205,21 +206,24 @@ def reconcile(raw: DataFrame, totals: DataFrame, report: DataFrame, spec: Catego
 
     ``raw``: categorized log rows; ``totals``: category totals
     (Contract, Category, TotalDuration); ``report``: a period report. A contract
-    is balanced when raw = grouped = report + other.
+    is balanced when raw = grouped = report + other. The stages meet in one
+    aggregation by contract: one shuffle of per-stage partial sums, whatever
+    the number of stages.
     """
-    raw_t = stage_totals(raw, ["TotalDuration"], "raw_total")
-    grouped_t = stage_totals(totals, ["TotalDuration"], "grouped_total")
-    other_t = stage_totals(
-        totals.where(F.col("Category") == F.lit(spec.other_label)), ["TotalDuration"], "other_total"
-    )
-    report_t = stage_totals(report, spec.report_columns, "report_total")
-    joined = null_safe_outer_join([raw_t, grouped_t, report_t, other_t])
-    cols = ["raw_total", "grouped_total", "report_total", "other_total"]
-    filled = joined.select("Contract", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in cols])
+    names = ["raw_total", "grouped_total", "report_total", "other_total"]
+    parts = [
+        raw.select("Contract", F.col("TotalDuration").alias("raw_total")),
+        totals.select(
+            "Contract",
+            F.col("TotalDuration").alias("grouped_total"),
+            F.when(F.col("Category") == F.lit(spec.other_label), F.col("TotalDuration")).alias("other_total"),
+        ),
+        report.select("Contract", measure_sum(spec.report_columns).alias("report_total")),
+    ]
     balanced = (F.col("raw_total") == F.col("grouped_total")) & (
         F.col("grouped_total") == F.col("report_total") + F.col("other_total")
     )
-    return filled.withColumn("balanced", balanced)
+    return stage_totals(parts, names).withColumn("balanced", balanced)
 
 
 class UnbalancedError(AssertionError):
@@ -235,11 +239,10 @@ def assert_balanced(reconciled: DataFrame) -> None:
 
 def reconcile_stacked_period(stacked: DataFrame, period: DataFrame, spec: CategorySpec) -> DataFrame:
     """Stacked rows summed per contract against the period report."""
-    s = stage_totals(stacked, spec.report_columns, "stacked_total")
-    p = stage_totals(period, spec.report_columns, "period_total")
-    joined = null_safe_outer_join([s, p])
-    return joined.select(
-        "Contract",
-        F.coalesce("stacked_total", F.lit(0)).cast("bigint").alias("stacked_total"),
-        F.coalesce("period_total", F.lit(0)).cast("bigint").alias("period_total"),
-    ).withColumn("equal", F.col("stacked_total") == F.col("period_total"))
+    parts = [
+        stacked.select("Contract", measure_sum(spec.report_columns).alias("stacked_total")),
+        period.select("Contract", measure_sum(spec.report_columns).alias("period_total")),
+    ]
+    return stage_totals(parts, ["stacked_total", "period_total"]).withColumn(
+        "equal", F.col("stacked_total") == F.col("period_total")
+    )

@@ -51,6 +51,12 @@ def period_report(categorized: DataFrame, spec: CategorySpec, include_other: boo
     return categorized.groupBy("Contract").agg(*report_measures(spec, include_other))
 
 
+def report_from_totals(totals: DataFrame, spec: CategorySpec) -> DataFrame:
+    """The period report built from the long category totals (the pivot step):
+    one conditional sum per report column, 0 where a contract lacks the category."""
+    return totals.groupBy("Contract").agg(*report_measures(spec))
+
+
 def stacked_report(
     categorized: DataFrame, spec: CategorySpec, keep_day: bool = False, include_other: bool = False
 ) -> DataFrame:

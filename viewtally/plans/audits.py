@@ -86,7 +86,7 @@ def reconcile(spark: SparkSession, base_dir: str, start: str = DEFAULT_START,
     cats = read_categories(spark, base_dir)
     raw = cats.apply(range_filter(read_log(spark, base_dir), start, end))
     totals = ops.category_totals(raw)
-    report = ops.period_report(raw, cats.spec)
+    report = ops.report_from_totals(totals, cats.spec)
     result = aud.reconcile(raw, totals, report, cats.spec)
     if fail_on_mismatch:
         aud.assert_balanced(result)
