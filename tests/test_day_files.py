@@ -16,6 +16,7 @@ from viewtally.sources.day_files import (
     day_paths,
     read_day,
     read_directory,
+    read_month,
     read_range,
 )
 
@@ -75,3 +76,8 @@ def test_directory_scan_skips_other_files(spark, landing):
     assert sorted({r.file_name for r in df.collect()}) == ["20250601.json", "20250603.json"]
     assert read_directory(spark, landing, "20250603", "20250603").count() == 1
     assert os.path.exists(os.path.join(landing, "20250604.json.tmp"))
+
+
+def test_month_read_needs_every_day(spark, landing):
+    with pytest.raises(Exception):
+        read_month(spark, landing, "202506").count()

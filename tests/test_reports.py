@@ -153,3 +153,29 @@ def test_write_with_preview_computes_once_and_returns_first_rows(spark, tiny, tm
     assert [r.Contract for r in preview] == [None, "C1"]
     assert read_csv(spark, str(tmp_path / "p"), REPORT_SCHEMA).count() == 5
     assert not report.is_cached
+
+
+def test_pivot_path_equals_conditional_sums(spark, sf001):
+    from viewtally.operators import reports as ops
+    from viewtally.sources.tables import read_categories, read_log
+
+    cats = read_categories(spark, sf001)
+    log = cats.apply(read_log(spark, sf001))
+    totals = ops.category_totals(log)
+    pivoted = ops.fill_zero(ops.rename_categories(ops.select_categories(ops.pivot_categories(totals), cats.spec),
+                                                  cats.spec))
+    want = ops.period_report(log, cats.spec)
+    assert pivoted.columns == want.columns
+    assert rows_of(pivoted) == rows_of(want)
+    assert rows_of(ops.report_from_totals(totals, cats.spec)) == rows_of(want)
+
+
+def test_appended_daily_reports_equal_the_stacked_report(spark, tiny):
+    from viewtally.operators import reports as ops
+    from viewtally.sources.tables import read_categories, read_log
+
+    cats = read_categories(spark, tiny)
+    log = cats.apply(read_log(spark, tiny))
+    days = [r.log_date for r in log.select("log_date").distinct().collect()]
+    daily = [ops.period_report(log.where(log.log_date == d), cats.spec) for d in days]
+    assert rows_of(ops.union_reports(daily)) == rows_of(ops.stacked_report(log, cats.spec))

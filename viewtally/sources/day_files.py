@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.days import DAY_FILE_PATTERN, day_key, days_in_range, log_date_of, resolve_range
+from ..functions.days import DAY_FILE_PATTERN, day_key, days_in_range, log_date_of, month_range, resolve_range
 from ..functions.json_lines import INTEGER_TEXT_PATTERN, RECORD_SCHEMA
 
 DAY_FILE_GLOB = "[0-9][0-9][0-9][0-9][0-9][0-9][0-9][0-9].json"
@@ -73,6 +73,12 @@ def read_range(spark: SparkSession, directory: str, start: str, end: str) -> Dat
     return read_day_files(spark, day_paths(directory, start, end))
 
 
+def read_month(spark: SparkSession, directory: str, month: str) -> DataFrame:
+    """The log of every day of a ``yyyyMM`` month (leap days included); fails if a day file is missing."""
+    start, end = month_range(month)
+    return read_range(spark, directory, start, end)
+
+
 def read_directory(spark: SparkSession, directory: str, start: str, end: str,
                    allow_missing_days: bool = False) -> DataFrame:
     """The log of the day files of a directory that fall in a range.
