@@ -95,7 +95,7 @@ def run_report_requests(spark: SparkSession, base_dir: str, target: str | None =
 
     def rows_for(statuses: tuple[str, ...]) -> DataFrame:
         chosen = outcomes.where(F.col("status").isin(*statuses)).withColumn("status", F.lit("ok"))
-        return req.run_requests(chosen, daily, spec)
+        return req.spread_for_write(req.run_requests(chosen, daily, spec), chosen, daily)
 
     (
         rows_for(("replaced", "written")).write.mode("overwrite")
