@@ -46,12 +46,14 @@ def _batch_log(spark):
     return flatten_log(spark.createDataFrame(rows, SPARK_VIEW_LOG_SCHEMA))
 
 
-def _run_in_two_waves(spark, start):
+def _run_in_two_waves(spark, start, between=None):
     root = fresh_dir(spark, "stream-test")
     landing = f"{root}/landing"
     _land(landing, "part-1.parquet", WAVE_1)
     for q in start(root, landing):
         q.awaitTermination()
+    if between is not None:
+        between(root)
     _land(landing, "part-2.parquet", WAVE_2)
     for q in start(root, landing):
         q.awaitTermination()
@@ -66,6 +68,19 @@ def test_period_report_survives_restart(spark):
     assert rows_of(got) == rows_of(want)
 
 
+def test_compacted_period_report_reads_the_same(spark):
+    root = _run_in_two_waves(spark, lambda root, landing: [
+        jobs.period_report_stream(spark, landing, f"{root}/out", f"{root}/ckpt", CATS, max_files_per_trigger=1)],
+        between=lambda root: jobs.compact_period_report(spark, f"{root}/out", CATS))
+    before = rows_of(jobs.current_period_report(spark, f"{root}/out", CATS))
+    last = jobs.compact_period_report(spark, f"{root}/out", CATS)
+    assert last is not None
+    assert jobs.compact_period_report(spark, f"{root}/out", CATS) == last
+    assert rows_of(jobs.current_period_report(spark, f"{root}/out", CATS)) == before
+    want = ops.period_report(CATS.apply(_batch_log(spark)), CATS.spec)
+    assert before == rows_of(want)
+
+
 def test_daily_report_drops_late_rows_into_side_table(spark):
     root = _run_in_two_waves(spark, lambda root, landing: list(jobs.daily_report_stream(
         spark, landing, f"{root}/out", f"{root}/late", f"{root}/ckpt", CATS, max_files_per_trigger=1)))

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +30,9 @@ from ..sources.tables import LOG_LINES_SCHEMA, VIEW_LOG_SCHEMA, flatten_log
 
 BATCH_COLUMN = "batch_id"
 
+# Snapshots of an output folder ``<target>`` live in ``<target>__snapshots/upto=<n>``.
+SNAPSHOTS_SUFFIX = "__snapshots"
+
 # A record counts in the daily report only if it arrives before midnight at
 # the start of the third day after its own day ended, i.e. before log_date + 3.
 LATENESS_DAYS = 3
@@ -59,9 +63,27 @@ def _start(df: DataFrame, writer, checkpoint: str, output_mode: str, available_n
     return w.queryName(name).start()
 
 
-def latest_per_key(spark: SparkSession, target: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The current table of an update-mode output: per key, the row of the last batch."""
+def _latest_snapshot(spark: SparkSession, target: str) -> int | None:
+    """Last batch folded into a snapshot of ``target`` (see :func:`compact`), if any."""
+    try:
+        files = spark.read.parquet(f"{target}{SNAPSHOTS_SUFFIX}").inputFiles()
+    except AnalysisException:
+        return None
+    folded = {int(part.split("=", 1)[1]) for f in files for part in f.split("/") if part.startswith("upto=")}
+    return max(folded) if folded else None
+
+
+def _fold(spark: SparkSession, target: str, keys: Sequence[str], columns: Sequence[str],
+          upto: int | None = None) -> DataFrame:
     updates = spark.read.parquet(target)
+    if upto is not None:
+        updates = updates.where(F.col(BATCH_COLUMN) <= upto)
+    snapshot = _latest_snapshot(spark, target)
+    if snapshot is not None:
+        batch_type = updates.schema[BATCH_COLUMN].dataType
+        folded = spark.read.parquet(f"{target}{SNAPSHOTS_SUFFIX}/upto={snapshot}").select(
+            *columns, F.lit(snapshot).cast(batch_type).alias(BATCH_COLUMN))
+        updates = updates.where(F.col(BATCH_COLUMN) > snapshot).select(*columns, BATCH_COLUMN).unionByName(folded)
     values = [c for c in columns if c not in keys]
     picked = updates.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("__row")
@@ -69,6 +91,31 @@ def latest_per_key(spark: SparkSession, target: str, keys: Sequence[str], column
     return picked.select(*[F.col(c) if c in keys else F.col(f"__row.{c}").alias(c) for c in columns])
 
 
+def latest_per_key(spark: SparkSession, target: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The current table of an update-mode output: per key, the row of the last
+    batch, starting from the latest snapshot when there is one."""
+    return _fold(spark, target, keys, columns)
+
+
+def compact(spark: SparkSession, target: str, keys: Sequence[str], columns: Sequence[str]) -> int | None:
+    """Fold every batch written so far into a new snapshot next to ``target``.
+
+    Readers then start from the snapshot and fold only later batches, so
+    reading stays proportional to the table, not to the number of batches.
+    Batch folders are left in place; the stream may keep running meanwhile.
+    Returns the last batch folded, or None when nothing was written yet.
+    """
+    try:
+        upto = spark.read.parquet(target).agg(F.max(BATCH_COLUMN)).first()[0]
+    except AnalysisException:
+        return None
+    if upto is None or upto == _latest_snapshot(spark, target):
+        return upto
+    _fold(spark, target, keys, columns, upto).write.mode("errorifexists").parquet(
+        f"{target}{SNAPSHOTS_SUFFIX}/upto={upto}")
+    return upto
+
+
 # ---------------------------------------------------------------- period report
 
 
@@ -90,6 +137,10 @@ def current_period_report(spark: SparkSession, target: str, cats: Categories) ->
     return latest_per_key(spark, target, ["Contract"], ["Contract", *cats.spec.report_columns])
 
 
+def compact_period_report(spark: SparkSession, target: str, cats: Categories) -> int | None:
+    return compact(spark, target, ["Contract"], ["Contract", *cats.spec.report_columns])
+
+
 # ------------------------------------------------------- daily report, late drop
 
 
