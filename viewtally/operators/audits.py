@@ -23,22 +23,41 @@ def sum_or_zero(col: str | Column) -> Column:
     return F.coalesce(F.sum(col), F.lit(0)).cast("bigint")
 
 
-def day_span(daily: DataFrame, date_col: str = "log_date") -> DataFrame:
-    """Every day from the earliest to the latest date of a (small) daily frame."""
-    bounds = daily.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi"))
-    return bounds.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias(date_col)
+def fill_day_span(daily: DataFrame, value: str, groups: Sequence[str] = (), date_col: str = "log_date"
+                  ) -> DataFrame:
+    """Complete a frame of one row per (groups, day) with every day from the
+    earliest to the latest day of the whole frame, ``value`` 0 where missing.
+
+    ``daily`` is small by construction (days times groups), so the window
+    that finds the span runs over it directly. The earliest row of each group
+    expands into the whole span and every other row stands for itself; one
+    aggregation then merges them, so the input of ``daily`` is computed once.
+    """
+    everything = Window.partitionBy()
+    per_group = Window.partitionBy(*groups) if groups else everything
+    day = F.col(date_col)
+    framed = daily.where(day.isNotNull()).select(
+        *groups, date_col, value,
+        F.min(date_col).over(everything).alias("__lo"),
+        F.max(date_col).over(everything).alias("__hi"),
+        F.min(date_col).over(per_group).alias("__first"),
+    )
+    spread = framed.select(
+        *groups, date_col, value,
+        F.explode(
+            F.when(day == F.col("__first"), F.sequence("__lo", "__hi", F.expr("INTERVAL 1 DAY")))
+            .otherwise(F.array(day))
+        ).alias("__day"),
     )
+    return spread.groupBy(*groups, "__day").agg(
+        F.coalesce(F.sum(F.when(F.col("__day") == day, F.col(value))), F.lit(0)).cast("bigint").alias(value)
+    ).withColumnRenamed("__day", date_col)
 
 
 def count_per_day(log: DataFrame) -> DataFrame:
     """Rows per day, with 0 for days of the span that have none."""
     counts = log.where(F.col("log_date").isNotNull()).groupBy("log_date").agg(F.count(F.lit(1)).alias("n_rows"))
-    return (
-        day_span(counts)
-        .join(counts, "log_date", "left")
-        .select("log_date", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"))
-    )
+    return fill_day_span(counts, "n_rows").select("log_date", "n_rows")
 
 
 def count_total(log: DataFrame) -> DataFrame:
@@ -163,17 +182,11 @@ def daily_category_totals(categorized: DataFrame) -> DataFrame:
 def day_over_day_change(categorized: DataFrame) -> DataFrame:
     """Per category present anywhere and every day of the span: the day's total,
     the previous calendar day's and the change."""
-    daily = categorized.groupBy("Category", "log_date").agg(F.sum("TotalDuration").alias("t"))
-    # One row per category; the window over them spans the whole log.
-    everything = Window.partitionBy()
-    per_category = daily.groupBy("Category").agg(F.min("log_date").alias("lo"), F.max("log_date").alias("hi"))
-    grid = per_category.select(
-        "Category", F.min("lo").over(everything).alias("lo"), F.max("hi").over(everything).alias("hi")
-    ).select("Category", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("log_date"))
+    daily = categorized.groupBy("Category", "log_date").agg(F.sum("TotalDuration").alias("total"))
     w = Window.partitionBy("Category").orderBy("log_date")
     return (
-        grid.join(daily, ["Category", "log_date"], "left")
-        .select("Category", "log_date", F.coalesce("t", F.lit(0)).cast("bigint").alias("total"))
+        fill_day_span(daily, "total", ["Category"])
+        .select("Category", "log_date", "total")
         .withColumn("prev_total", F.lag("total").over(w))
         .withColumn("change", (F.col("total") - F.col("prev_total")).cast("bigint"))
     )
