@@ -160,7 +160,10 @@ def daily_report_stream(spark: SparkSession, source_dir: str, target: str, late_
     appended to ``late_target`` by a second query. The report aggregates per
     (day, contract) with a watermark of ``lateness_days`` on the day, so the
     state of a day is dropped (the day is final) once records ``lateness_days``
-    newer have been seen. Returns (report query, late-rows query).
+    newer have been seen. Files are expected to land roughly in arrival
+    order: an on-time record can only be lost to the watermark if its file
+    lands after files holding records more than ``lateness_days`` newer.
+    Returns (report query, late-rows query).
     """
     log = flatten_log(read_stream(spark, source_dir, VIEW_LOG_SCHEMA, max_files_per_trigger))
     flagged = log.withColumn("__late", is_late(F.col("log_date"), F.col("ingest_ts"), lateness_days))
