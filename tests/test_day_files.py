@@ -81,3 +81,11 @@ def test_directory_scan_skips_other_files(spark, landing):
 def test_month_read_needs_every_day(spark, landing):
     with pytest.raises(Exception):
         read_month(spark, landing, "202506").count()
+
+
+def test_empty_day_file_counts_zero_rows(spark, landing):
+    from viewtally.operators.audits import count_per_day
+
+    per_day = {r.log_date: r.n_rows for r in count_per_day(read_range(spark, landing, "20250601", "20250603"))
+               .collect()}
+    assert per_day == {dt.date(2025, 6, 1): len(DAY_1), dt.date(2025, 6, 2): 0, dt.date(2025, 6, 3): 1}

@@ -179,3 +179,16 @@ def test_appended_daily_reports_equal_the_stacked_report(spark, tiny):
     days = [r.log_date for r in log.select("log_date").distinct().collect()]
     daily = [ops.period_report(log.where(log.log_date == d), cats.spec) for d in days]
     assert rows_of(ops.union_reports(daily)) == rows_of(ops.stacked_report(log, cats.spec))
+
+
+def test_duration_sum_overflow_fails_loudly(spark):
+    from viewtally.functions.categories import Categories, spec_from_rows
+    from viewtally.operators import reports as ops
+    from tests.tiny import CATALOG
+
+    cats = Categories(spec_from_rows(CATALOG))
+    big = 2 ** 62
+    df = spark.createDataFrame([("C1", "KPLUS", big), ("C1", "KPLUS", big)],
+                               "Contract string, AppName string, TotalDuration bigint")
+    with pytest.raises(Exception, match="OVERFLOW"):
+        ops.period_report(cats.apply(df), cats.spec).collect()
