@@ -135,14 +135,19 @@ def test_daily_runs_replace_a_rerun_day(spark, tiny):
     assert first == rows_of(reports.report_stacked_with_day(spark, tiny, "20250601", "20250602"))
 
 
-def test_merge_by_id_ignores_batching_and_reruns(spark, tiny):
+def test_merge_by_id_ignores_batching_reruns_and_compaction(spark, tiny):
     one = tables.upsert_log_records(spark, tiny, fresh_dir(spark, "merge-one"))
     root = fresh_dir(spark, "merge-two")
     tables.upsert_log_records(spark, tiny, root, "20250602", "20250602")
+    assert tables.compact_records(spark, root) is not None
+    assert tables.compact_records(spark, root) is None
     tables.upsert_log_records(spark, tiny, root, "20250601", "20250601")
     two = tables.upsert_log_records(spark, tiny, root)
     assert rows_of(one) == rows_of(two)
     assert one.count() == one.select("_id").distinct().count()
+    tables.compact_records(spark, root)
+    assert rows_of(tables.current_records(spark, root)) == rows_of(one)
+    assert [r.TotalDuration for r in one.collect() if r._id == "a1"] == [10]
 
 
 def test_write_with_preview_computes_once_and_returns_first_rows(spark, tiny, tmp_path):

@@ -8,8 +8,13 @@ so a failed run leaves the previous state readable.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.categories import Categories
 from ..functions.days import day_key, days_in_range, parse_day_key, range_filter
@@ -22,6 +27,18 @@ from .common import DEFAULT_END, DEFAULT_START, LOG_CTE
 from .ingest import REPORT_SCHEMA
 from .reports import MissingDaysError, report_period
 
+RECORDS_SCHEMA = T.StructType(
+    [
+        T.StructField("_id", T.StringType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("ingest_ts", T.TimestampNTZType()),
+        T.StructField("Contract", T.StringType()),
+        T.StructField("Mac", T.StringType()),
+        T.StructField("AppName", T.StringType()),
+        T.StructField("TotalDuration", T.LongType()),
+    ]
+)
+
 STACKED_COLUMNS = ("log_date", "Contract", "TVDuration", "MovieDuration", "ChildDuration",
                    "SportDuration", "RelaxDuration")
 
@@ -68,38 +85,75 @@ def append_day_to_stacked(spark: SparkSession, base_dir: str, start: str = DEFAU
     return read_stacked_table(spark, target)
 
 
-def _latest_version_dir(spark: SparkSession, root: str) -> tuple[int, str | None]:
-    """Highest committed snapshot of a merged table, found from its files."""
+def _names(spark: SparkSession, folder: str, key: str) -> list[str]:
+    """Values of the ``key=<value>`` sub-folders of ``folder`` that hold files."""
     try:
-        files = spark.read.parquet(root).inputFiles()
-    except Exception:
-        return 0, None
-    versions = set()
-    for f in files:
-        for part in f.split("/"):
-            if part.startswith("version="):
-                versions.add(int(part.split("=", 1)[1]))
-    if not versions:
-        return 0, None
-    v = max(versions)
-    return v, f"{root}/version={v}"
+        files = spark.read.parquet(folder).inputFiles()
+    except AnalysisException:
+        return []
+    found = {part.split("=", 1)[1] for f in files for part in f.split("/") if part.startswith(f"{key}=")}
+    return sorted(found)
+
+
+def _new_delta_name() -> str:
+    """Time-ordered, unique name of a merge's delta folder."""
+    return f"{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+
+
+def _record_rows(spark: SparkSession, root: str, upto: str | None = None) -> DataFrame:
+    """Rows of the newest compacted base plus the deltas written after it
+    (up to ``upto`` when given); several rows may share an id."""
+    bases = _names(spark, f"{root}/bases", "base")
+    base = bases[-1] if bases else None
+    deltas = [d for d in _names(spark, f"{root}/deltas", "delta")
+              if (base is None or d > base) and (upto is None or d <= upto)]
+    paths = ([f"{root}/bases/base={base}"] if base else []) + [f"{root}/deltas/delta={d}" for d in deltas]
+    if not paths:
+        return spark.createDataFrame([], RECORDS_SCHEMA)
+    return spark.read.schema(RECORDS_SCHEMA).parquet(*paths).select(*RECORD_COLUMNS)
+
+
+def current_records(spark: SparkSession, root: str) -> DataFrame:
+    """The table merged by id at ``root``: the latest version of every record."""
+    return latest_versions(_record_rows(spark, root))
 
 
 def merge_by_id(spark: SparkSession, incoming: DataFrame, root: str) -> DataFrame:
     """Merge records into the table at ``root``, keeping the latest version per id.
 
-    Each merge writes a new snapshot ``root/version=<n>`` holding the union of
-    the previous snapshot and the incoming rows, reduced to one row per id, and
-    returns it as read back. The result does not depend on the order or
-    batching of merges, and merging the same rows again changes nothing.
+    A merge only appends its rows, as a new delta folder
+    ``root/deltas/delta=<time>-<id>``, so its cost follows the input, not the
+    table. Reading picks the latest version of each id over the newest
+    compacted base and the deltas after it (see :func:`compact_records`).
+    Versions are ranked by their content (arrival time, then tie-breakers), so
+    the result does not depend on the order or batching of merges, and
+    merging the same rows again changes nothing. Merges and compactions of one
+    table are expected to run one at a time.
+    """
+    name = _new_delta_name()
+    bases = _names(spark, f"{root}/bases", "base")
+    if bases and name <= bases[-1]:
+        # The clock is behind the newest base; sort the delta after it anyway.
+        name = f"{bases[-1]}+{uuid.uuid4().hex[:8]}"
+    incoming.select(*RECORD_COLUMNS).write.mode("errorifexists").parquet(f"{root}/deltas/delta={name}")
+    return current_records(spark, root)
+
+
+def compact_records(spark: SparkSession, root: str) -> str | None:
+    """Fold the deltas written so far into a new base holding one row per id.
+
+    The base is named after the last delta it folds; readers use the newest
+    base and only the deltas after it. Nothing is deleted. Returns the base
+    name, or None when there is nothing new to fold.
     """
-    v, current = _latest_version_dir(spark, root)
-    rows = incoming.select(*RECORD_COLUMNS)
-    if current is not None:
-        rows = spark.read.parquet(current).select(*RECORD_COLUMNS).unionByName(rows)
-    nxt = f"{root}/version={v + 1}"
-    latest_versions(rows).write.mode("errorifexists").parquet(nxt)
-    return spark.read.parquet(nxt).select(*RECORD_COLUMNS)
+    deltas = _names(spark, f"{root}/deltas", "delta")
+    bases = _names(spark, f"{root}/bases", "base")
+    if not deltas or (bases and bases[-1] >= deltas[-1]):
+        return None
+    upto = deltas[-1]
+    latest_versions(_record_rows(spark, root, upto)).write.mode("errorifexists").parquet(
+        f"{root}/bases/base={upto}")
+    return upto
 
 
 def upsert_log_records(spark: SparkSession, base_dir: str, root: str | None = None,
