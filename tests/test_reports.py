@@ -197,3 +197,13 @@ def test_duration_sum_overflow_fails_loudly(spark):
                                "Contract string, AppName string, TotalDuration bigint")
     with pytest.raises(Exception, match="OVERFLOW"):
         ops.period_report(cats.apply(df), cats.spec).collect()
+
+
+def test_reports_export_one_csv_when_given_a_target(spark, tiny, tmp_path):
+    for job, name in ((reports.report_period, "period"), (reports.report_stacked, "stacked")):
+        target = str(tmp_path / name)
+        back = job(spark, tiny, "20250601", "20250602", target=target)
+        assert len(part_files(spark, target)) == 1
+        assert rows_of(back) == rows_of(job(spark, tiny, "20250601", "20250602"))
+        with pytest.raises(Exception):
+            job(spark, tiny, "20250601", "20250602", target=target)

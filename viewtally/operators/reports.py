@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.categories import CategorySpec
 
@@ -42,6 +43,13 @@ def report_measures(spec: CategorySpec, include_other: bool = False) -> list[Col
     return cols
 
 
+def report_schema(spec: CategorySpec, include_other: bool = False) -> T.StructType:
+    """Schema of a fixed-column report: Contract, then one bigint per report column."""
+    columns = spec.report_columns + ([spec.other_column] if include_other else [])
+    return T.StructType([T.StructField("Contract", T.StringType())]
+                        + [T.StructField(c, T.LongType()) for c in columns])
+
+
 def period_report(categorized: DataFrame, spec: CategorySpec, include_other: bool = False) -> DataFrame:
     """Contract and one duration column per report category, over all input rows.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.days import days_in_range, month_range, range_filter, resolve_range
 from ..operators import reports as ops
+from ..sources.csv_export import read_csv, write_csv
 from ..sources.tables import VIEW_LOG, flatten_log, read_categories, read_log, read_table
 from .common import (
     CATEGORIZED_CTE,
@@ -81,12 +82,27 @@ def category_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.category_totals(categorized_log(spark, base_dir))
 
 
+def _exported(spark: SparkSession, report: DataFrame, spec, target: str | None, mode: str) -> DataFrame:
+    """The report itself, or, with a target, the report written as one CSV
+    part file with a header and read back."""
+    if target is None:
+        return report
+    write_csv(report, target, mode)
+    return read_csv(spark, target, ops.report_schema(spec))
+
+
 def report_period(spark: SparkSession, base_dir: str, start: str = DEFAULT_START,
-                  end: str = DEFAULT_END) -> DataFrame:
-    """Per contract, duration in each of the five report categories over the range."""
+                  end: str = DEFAULT_END, target: str | None = None, mode: str = "errorifexists") -> DataFrame:
+    """Per contract, duration in each of the five report categories over the range.
+
+    All days of the range are read in one scan and reduced in one shuffle.
+    With ``target`` the report is also exported as one CSV file (see
+    :func:`_exported`).
+    """
     resolve_range(start, end)
     cats = read_categories(spark, base_dir)
-    return ops.period_report(cats.apply(range_filter(read_log(spark, base_dir), start, end)), cats.spec)
+    report = ops.period_report(cats.apply(range_filter(read_log(spark, base_dir), start, end)), cats.spec)
+    return _exported(spark, report, cats.spec, target, mode)
 
 
 def report_period_with_other(spark: SparkSession, base_dir: str, start: str = DEFAULT_START,
@@ -106,18 +122,21 @@ def report_stacked_with_day(spark: SparkSession, base_dir: str, start: str = DEF
 
 
 def report_stacked(spark: SparkSession, base_dir: str, start: str = DEFAULT_START,
-                   end: str = DEFAULT_END, allow_missing_days: bool = False) -> DataFrame:
+                   end: str = DEFAULT_END, allow_missing_days: bool = False, target: str | None = None,
+                   mode: str = "errorifexists") -> DataFrame:
     """Daily fixed-column reports appended, without the day column.
 
     Fails naming the days of the range that have no data unless
-    ``allow_missing_days``.
+    ``allow_missing_days``. With ``target`` the report is also exported as
+    one CSV file.
     """
     resolve_range(start, end)
     log = read_log(spark, base_dir)
     if not allow_missing_days:
         require_days(log, start, end)
     cats = read_categories(spark, base_dir)
-    return ops.stacked_report(cats.apply(range_filter(log, start, end)), cats.spec)
+    report = ops.stacked_report(cats.apply(range_filter(log, start, end)), cats.spec)
+    return _exported(spark, report, cats.spec, target, mode)
 
 
 def report_stacked_month(spark: SparkSession, base_dir: str, month: str = DEFAULT_MONTH,
