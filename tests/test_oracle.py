@@ -31,6 +31,7 @@ JOBS = {
     "reconcile_ledger_counts": (ingest.reconcile_ledger_counts, ingest.RECONCILE_LEDGER_COUNTS_SQL),
     "validate_report_requests": (requests.validate_report_requests, requests.VALIDATE_REPORT_REQUESTS_SQL),
     "calendar_days": (requests.calendar_days, requests.CALENDAR_DAYS_SQL),
+    "run_report_requests": (requests.run_report_requests, requests.REPORT_REQUEST_OUTCOMES_SQL),
     "upsert_log_records": (tables.upsert_log_records, tables.UPSERT_LOG_RECORDS_SQL),
     "dedupe_exact_rows": (audits.dedupe_exact_rows, audits.DEDUPE_EXACT_ROWS_SQL),
     "project_nested": (reports.project_nested, reports.PROJECT_NESTED_SQL),

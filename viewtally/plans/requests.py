@@ -137,3 +137,38 @@ SELECT request_id, CAST(d AS DATE) AS log_date, strftime(CAST(d AS DATE), '%Y%m%
 FROM r, generate_series(CAST(start_date AS TIMESTAMP), CAST(end_date AS TIMESTAMP), INTERVAL 1 DAY) g(d)
 WHERE valid
 """
+
+# Outcome of every request when the runner writes into a fresh target: the
+# validation error, a bad save mode, days of the range without log rows, or
+# the write it made.
+REPORT_REQUEST_OUTCOMES_SQL = "WITH v AS (" + VALIDATE_REPORT_REQUESTS_SQL + r"""),
+m AS (
+  SELECT request_id,
+         CASE WHEN save_mode IS NULL THEN 'error'
+              ELSE lower(regexp_replace(save_mode, '^\s+|\s+$', '', 'g')) END AS save_mode
+  FROM report_requests
+),
+e AS (
+  SELECT v.request_id, v.kind, v.start_date, v.end_date, m.save_mode,
+         coalesce(v.error, CASE WHEN m.save_mode NOT IN ('error', 'errorifexists', 'overwrite', 'append', 'ignore')
+                                THEN 'bad_save_mode' END) AS err
+  FROM v JOIN m ON m.request_id = v.request_id
+),
+present AS (
+  SELECT DISTINCT CAST(try_strptime(substr(file_name, 1, 8), '%Y%m%d') AS DATE) AS log_date FROM view_log
+),
+missing AS (
+  SELECT e.request_id, count(*) AS missing_days
+  FROM e, generate_series(CAST(e.start_date AS TIMESTAMP), CAST(e.end_date AS TIMESTAMP), INTERVAL 1 DAY) g(d)
+  WHERE e.err IS NULL AND CAST(g.d AS DATE) NOT IN (SELECT log_date FROM present WHERE log_date IS NOT NULL)
+  GROUP BY e.request_id
+)
+SELECT e.request_id, e.kind, e.start_date, e.end_date, e.save_mode,
+  CASE WHEN e.err IS NOT NULL THEN e.err
+       WHEN coalesce(missing.missing_days, 0) > 0 THEN 'missing_days'
+       WHEN e.save_mode = 'overwrite' THEN 'replaced'
+       WHEN e.save_mode = 'append' THEN 'appended'
+       ELSE 'written' END AS status,
+  CAST(coalesce(missing.missing_days, 0) AS BIGINT) AS missing_days
+FROM e LEFT JOIN missing ON missing.request_id = e.request_id
+"""
