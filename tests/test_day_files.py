@@ -89,3 +89,16 @@ def test_empty_day_file_counts_zero_rows(spark, landing):
     per_day = {r.log_date: r.n_rows for r in count_per_day(read_range(spark, landing, "20250601", "20250603"))
                .collect()}
     assert per_day == {dt.date(2025, 6, 1): len(DAY_1), dt.date(2025, 6, 2): 0, dt.date(2025, 6, 3): 1}
+
+
+def test_duration_type_and_strict_reading(spark, landing):
+    from viewtally.sources.day_files import read_day_files
+
+    path = day_paths(landing, "20250601", "20250601")
+    doubles = {r._id: r.TotalDuration for r in read_day_files(spark, path, duration_type="double").collect()}
+    assert doubles["r3"] == 1.5 and doubles["r2"] == 12.0
+    with pytest.raises(Exception, match="bad TotalDuration"):
+        read_day_files(spark, path, on_bad_duration="fail").collect()
+    assert read_day_files(spark, path, duration_type="double", on_bad_duration="fail").count() == len(DAY_1)
+    with pytest.raises(ValueError):
+        read_day_files(spark, path, duration_type="int")

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.days import DAY_FILE_PATTERN, day_key, days_in_range, log_date_of, month_range, resolve_range
@@ -36,7 +36,29 @@ def day_paths(directory: str, start: str, end: str) -> list[str]:
     return [f"{base}/{day_key(d)}.json" for d in days_in_range(start, end)]
 
 
-def _flat(raw: DataFrame) -> DataFrame:
+DURATION_TYPES = ("bigint", "double")
+BAD_DURATION_ACTIONS = ("null", "fail")
+
+INTEGER_OR_DECIMAL_PATTERN = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def _duration(text: Column, duration_type: str, on_bad: str) -> Column:
+    """The duration as ``duration_type``: integers (JSON or quoted digits) for
+    bigint, any JSON number or numeric string for double. A value that does
+    not qualify is null, or fails the read when ``on_bad`` is 'fail'."""
+    if duration_type not in DURATION_TYPES:
+        raise ValueError(f"duration_type must be one of {DURATION_TYPES}, got {duration_type!r}")
+    if on_bad not in BAD_DURATION_ACTIONS:
+        raise ValueError(f"on_bad_duration must be one of {BAD_DURATION_ACTIONS}, got {on_bad!r}")
+    pattern = INTEGER_TEXT_PATTERN if duration_type == "bigint" else INTEGER_OR_DECIMAL_PATTERN
+    value = F.when(text.rlike(pattern), text.try_cast(duration_type))
+    if on_bad == "fail":
+        bad = text.isNotNull() & value.isNull()
+        value = F.when(bad, F.raise_error(F.concat(F.lit("bad TotalDuration: "), text))).otherwise(value)
+    return value
+
+
+def _flat(raw: DataFrame, duration_type: str = "bigint", on_bad_duration: str = "null") -> DataFrame:
     src = F.col("_source")
     text = src.getField("TotalDuration")
     return raw.select(
@@ -46,41 +68,44 @@ def _flat(raw: DataFrame) -> DataFrame:
         src.getField("Contract").alias("Contract"),
         src.getField("Mac").alias("Mac"),
         src.getField("AppName").alias("AppName"),
-        F.when(text.rlike(INTEGER_TEXT_PATTERN), text.try_cast("bigint")).alias("TotalDuration"),
+        _duration(text, duration_type, on_bad_duration).alias("TotalDuration"),
     )
 
 
-def read_day_files(spark: SparkSession, paths: Sequence[str], mode: str = "PERMISSIVE") -> DataFrame:
+def read_day_files(spark: SparkSession, paths: Sequence[str], mode: str = "PERMISSIVE",
+                   duration_type: str = "bigint", on_bad_duration: str = "null") -> DataFrame:
     """The flat log of the given day files, read in one scan.
 
     A path that does not exist fails the read, as a missing day should; see
     :func:`read_directory` to find or skip missing days instead. An empty file
-    gives no rows.
+    gives no rows. ``duration_type`` ('bigint' or 'double') and
+    ``on_bad_duration`` ('null' or 'fail') decide how ``TotalDuration`` is read.
     """
     if not paths:
         raise ValueError("no day files to read")
     raw = spark.read.schema(RECORD_SCHEMA).option("mode", mode).json(list(paths))
-    return _flat(raw)
+    return _flat(raw, duration_type, on_bad_duration)
 
 
-def read_day(spark: SparkSession, directory: str, day: str) -> DataFrame:
-    """One day's log."""
-    return read_day_files(spark, day_paths(directory, day, day))
+def read_day(spark: SparkSession, directory: str, day: str, **options) -> DataFrame:
+    """One day's log (``options`` as for :func:`read_day_files`)."""
+    return read_day_files(spark, day_paths(directory, day, day), **options)
 
 
-def read_range(spark: SparkSession, directory: str, start: str, end: str) -> DataFrame:
+def read_range(spark: SparkSession, directory: str, start: str, end: str, **options) -> DataFrame:
     """The log of every day of an inclusive range; fails if a day file is missing."""
-    return read_day_files(spark, day_paths(directory, start, end))
+    return read_day_files(spark, day_paths(directory, start, end), **options)
 
 
-def read_month(spark: SparkSession, directory: str, month: str) -> DataFrame:
+def read_month(spark: SparkSession, directory: str, month: str, **options) -> DataFrame:
     """The log of every day of a ``yyyyMM`` month (leap days included); fails if a day file is missing."""
     start, end = month_range(month)
-    return read_range(spark, directory, start, end)
+    return read_range(spark, directory, start, end, **options)
 
 
 def read_directory(spark: SparkSession, directory: str, start: str, end: str,
-                   allow_missing_days: bool = False) -> DataFrame:
+                   allow_missing_days: bool = False, duration_type: str = "bigint",
+                   on_bad_duration: str = "null") -> DataFrame:
     """The log of the day files of a directory that fall in a range.
 
     Only files named exactly ``yyyyMMdd.json`` after a real date count; notes,
@@ -102,4 +127,4 @@ def read_directory(spark: SparkSession, directory: str, start: str, end: str,
         gone = [day_key(d) for d in days_in_range(start, end) if day_key(d) not in present]
         if gone:
             raise MissingDayFilesError("no day file for: " + ", ".join(gone))
-    return _flat(kept)
+    return _flat(kept, duration_type, on_bad_duration)
