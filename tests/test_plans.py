@@ -119,3 +119,15 @@ def test_request_runner_honours_save_modes_on_rerun(spark, sf001):
         assert second[rid] == expected_status[mode]
         factor = 2 if mode == "append" else 1
         assert counts_2.get(rid, 0) == factor * counts_1.get(rid, 0)
+
+
+def test_kept_request_reports_read_back_as_computed(spark, sf001):
+    from viewtally.session import fresh_dir
+
+    target = fresh_dir(spark, "requests-readback")
+    outcomes = request_jobs.run_report_requests(spark, sf001, target)
+    assert outcomes.where("status IN ('written', 'replaced', 'appended')").count() > 0
+    kept = request_jobs.read_request_reports(spark, target)
+    computed = request_jobs.request_report_rows(spark, sf001)
+    assert kept.columns == computed.columns
+    assert rows_of(kept) == rows_of(computed)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.categories import OTHER_COLUMN
 from ..operators import requests as req
 from ..session import fresh_dir
 from ..sources.tables import REPORT_REQUESTS, read_categories, read_log, read_table
@@ -49,35 +51,59 @@ def request_report_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return req.run_requests(outcomes, daily, spec)
 
 
-def _existing_requests(spark: SparkSession, reports_path: str) -> DataFrame:
-    """Request ids that already have a report in the kept table (read from its folder names)."""
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(reports_path).select("request_id").distinct()
+        return spark.read.parquet(path)
     except AnalysisException:
+        return None
+
+
+def _existing_requests(spark: SparkSession, target: str) -> DataFrame:
+    """Request ids that already have a report in the kept tables (from their folder names)."""
+    found = [t.select("request_id").distinct() for t in
+             (_read_or_none(spark, f"{target}/days"), _read_or_none(spark, f"{target}/period")) if t is not None]
+    if not found:
         return spark.createDataFrame([], "request_id bigint")
+    out = found[0]
+    for f in found[1:]:
+        out = out.unionByName(f)
+    return out.select(F.col("request_id").cast("bigint")).distinct()
+
+
+def _write(df: DataFrame, path: str, mode: str) -> None:
+    writer = df.write.partitionBy("request_id")
+    if mode == "overwrite":
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = writer.mode("append")
+    writer.parquet(path)
 
 
 def run_report_requests(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
-    """Answer every report request into the kept table ``target/reports``,
-    partitioned by request id, and return the outcome of each request.
-
-    The log is reduced once to its daily (day, contract) table, which is
-    written to the run folder so every later step reads it instead of the
-    log. A runnable request is then written according to its save mode:
-    ``overwrite`` replaces its earlier report, ``append`` adds to it,
-    ``error`` (the default) and ``ignore`` write only when it has none yet,
-    recorded as ``target_exists`` and ``ignored`` otherwise. Replacing uses
-    dynamic partition overwrite, so other requests' reports are untouched.
-    Outcome columns: request_id, kind, start_date, end_date, save_mode,
-    status, missing_days.
+    """Answer every report request into the kept tables under ``target`` and
+    return the outcome of each request.
+
+    The log is reduced once to its daily (day, contract) table, kept for the
+    run as ``target/daily/run=<run>``; every later step reads it instead of
+    the log. A single-day or stacked report is the daily rows of its days, so
+    it is kept as (request, day, run) pointers in ``target/days`` rather than
+    as copies of those rows; a period report is summed per contract and kept
+    in ``target/period``, a few bounded files per request. A runnable request
+    is written according to its save mode: ``overwrite`` replaces its earlier
+    report, ``append`` adds to it, ``error`` (the default) and ``ignore``
+    write only when it has none yet, recorded as ``target_exists`` and
+    ``ignored`` otherwise. Replacing uses dynamic partition overwrite, so
+    other requests' reports are untouched. Read the reports with
+    :func:`read_request_reports`. Outcome columns: request_id, kind,
+    start_date, end_date, save_mode, status, missing_days.
     """
     target = target or fresh_dir(spark, "report-requests")
-    run = f"{target}/_runs/{uuid.uuid4().hex[:12]}"
+    run = f"{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
     daily, spec = _daily(spark, base_dir)
-    daily.write.parquet(f"{run}/daily")
-    daily = spark.read.parquet(f"{run}/daily")
+    daily.write.mode("errorifexists").parquet(f"{target}/daily/run={run}")
+    daily = spark.read.parquet(f"{target}/daily/run={run}")
     plan = req.request_plan(read_table(spark, base_dir, REPORT_REQUESTS))
-    existing = _existing_requests(spark, f"{target}/reports").withColumn("exists", F.lit(True))
+    existing = _existing_requests(spark, target).withColumn("exists", F.lit(True))
     outcomes = req.request_outcomes(plan, daily).join(existing, "request_id", "left")
     exists = F.coalesce(F.col("exists"), F.lit(False))
     ok = F.col("status") == "ok"
@@ -90,24 +116,46 @@ def run_report_requests(spark: SparkSession, base_dir: str, target: str | None =
         .when(exists, F.lit("target_exists"))
         .otherwise(F.lit("written"))
     )
-    outcomes.withColumn("status", status).drop("exists").write.parquet(f"{run}/outcomes")
-    outcomes = spark.read.parquet(f"{run}/outcomes")
+    outcomes.withColumn("status", status).drop("exists").write.mode("errorifexists").parquet(
+        f"{target}/outcomes/run={run}")
+    outcomes = spark.read.parquet(f"{target}/outcomes/run={run}")
 
-    def rows_for(statuses: tuple[str, ...]) -> DataFrame:
+    for statuses, write_mode in ((("replaced", "written"), "overwrite"), (("appended",), "append")):
         chosen = outcomes.where(F.col("status").isin(*statuses)).withColumn("status", F.lit("ok"))
-        return req.spread_for_write(req.run_requests(chosen, daily, spec), chosen, daily)
-
-    (
-        rows_for(("replaced", "written")).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("request_id").parquet(f"{target}/reports")
-    )
-    rows_for(("appended",)).write.mode("append").partitionBy("request_id").parquet(f"{target}/reports")
+        days = req.request_days(chosen)
+        pointers = days.where(F.col("kind") != "period").withColumn("run", F.lit(run))
+        _write(pointers.repartition("request_id"), f"{target}/days", write_mode)
+        period = req.spread_for_write(req.period_rows(days, daily, spec), chosen, daily)
+        _write(period, f"{target}/period", write_mode)
     return outcomes
 
 
-def read_request_reports(spark: SparkSession, target: str) -> DataFrame:
-    """The kept table of answered requests (``target/reports``)."""
-    return spark.read.parquet(f"{target}/reports")
+def read_request_reports(spark: SparkSession, target: str,
+                         max_broadcast_rows: int = req.MAX_BROADCAST_REQUEST_DAYS) -> DataFrame:
+    """Every kept request report under ``target``: the period rows, and the
+    single-day and stacked rows rebuilt from their day pointers and the daily
+    table of the run that answered them. The pointers are broadcast after a
+    size check, so only the referenced runs of the daily table are read.
+    Columns: request_id, kind, log_date, Contract, the report columns, OtherDuration."""
+    parts = []
+    pointers = _read_or_none(spark, f"{target}/days")
+    daily = _read_or_none(spark, f"{target}/daily")
+    if pointers is not None and daily is not None:
+        measures = [c for c in daily.columns if c not in ("log_date", "Contract", "run", OTHER_COLUMN)]
+        rows = daily.join(req.bounded_broadcast(pointers, max_broadcast_rows), ["run", "log_date"])
+        parts.append(rows.select(
+            F.col("request_id").cast("bigint").alias("request_id"), "kind", "log_date", "Contract", *measures,
+            F.when(F.col("kind") == "single_day", F.col(OTHER_COLUMN)).alias(OTHER_COLUMN),
+        ))
+    period = _read_or_none(spark, f"{target}/period")
+    if period is not None:
+        parts.append(period.withColumn("request_id", F.col("request_id").cast("bigint")))
+    if not parts:
+        raise FileNotFoundError(f"no request reports under {target}")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 VALIDATE_REPORT_REQUESTS_SQL = r"""
