@@ -121,3 +121,27 @@ def test_line_ingest_takes_each_file_once(spark):
     assert rows_of(got) == rows_of(ing.ingested_records(ing.parse_lines(all_lines)))
     reasons = sorted(r.reason for r in jobs.current_quarantine(spark, f"{root}/out").collect())
     assert reasons == ["bad_duration", "unparsable"]
+
+
+def test_final_daily_rows_are_written_once_their_day_is_closed(spark):
+    # Made-up records over ten days, landing in arrival order in two waves.
+    days = [f"202506{d:02d}" for d in range(1, 11)]
+    first = [record(f"x{i}", day, "C1", "KPLUS", 10 + i) for i, day in enumerate(days[:5])]
+    second = [record(f"y{i}", day, "C2", "FIMS", 1) for i, day in enumerate(days[5:])]
+    second.append(record("z", days[0], "C3", "VOD", 5, late_days=4))  # late: counts nowhere
+    root = fresh_dir(spark, "stream-final-test")
+    landing = f"{root}/landing"
+    for name, rows in (("part-1.parquet", first), ("part-2.parquet", second)):
+        _land(landing, name, rows)
+        for q in jobs.daily_report_stream(spark, landing, f"{root}/out", f"{root}/late", f"{root}/ckpt", CATS,
+                                          max_files_per_trigger=1, final_target=f"{root}/final"):
+            q.awaitTermination()
+    final = rows_of(jobs.final_daily_report(spark, f"{root}/final", CATS))
+    current = {(r[0], r[1]): r for r in rows_of(jobs.current_daily_report(spark, f"{root}/out", CATS))}
+    assert final, "some days must be final after ten days of data"
+    assert len({(r[0], r[1]) for r in final}) == len(final)
+    for row in final:
+        assert current[(row[0], row[1])] == row
+    final_days = {r[0] for r in final}
+    assert max(final_days) < max(r[0] for r in current.values())
+    assert all(r[1] != "C3" for r in final)

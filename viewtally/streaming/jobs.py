@@ -152,8 +152,8 @@ def is_late(log_date: Column, ingest_ts: Column, days: int = LATENESS_DAYS) -> C
 
 def daily_report_stream(spark: SparkSession, source_dir: str, target: str, late_target: str,
                         checkpoint: str, cats: Categories, max_files_per_trigger: int | None = None,
-                        available_now: bool = True, lateness_days: int = LATENESS_DAYS
-                        ) -> tuple[StreamingQuery, StreamingQuery]:
+                        available_now: bool = True, lateness_days: int = LATENESS_DAYS,
+                        final_target: str | None = None) -> tuple[StreamingQuery, ...]:
     """Stacked daily report of on-time records, plus a side table of late ones.
 
     Late records (see :func:`is_late`) count nowhere in the report and are
@@ -163,7 +163,9 @@ def daily_report_stream(spark: SparkSession, source_dir: str, target: str, late_
     newer have been seen. Files are expected to land roughly in arrival
     order: an on-time record can only be lost to the watermark if its file
     lands after files holding records more than ``lateness_days`` newer.
-    Returns (report query, late-rows query).
+    With ``final_target`` a third query writes each (day, contract) row once,
+    in append mode, when its day is final. Returns (report query, late-rows
+    query[, final-rows query]).
     """
     log = flatten_log(read_stream(spark, source_dir, VIEW_LOG_SCHEMA, max_files_per_trigger))
     flagged = log.withColumn("__late", is_late(F.col("log_date"), F.col("ingest_ts"), lateness_days))
@@ -184,7 +186,21 @@ def daily_report_stream(spark: SparkSession, source_dir: str, target: str, late_
                       "daily_report")
     q_late = _start(late, batch_writer(late_target), f"{checkpoint}/late", "append", available_now,
                     "late_rows")
-    return q_report, q_late
+    if final_target is None:
+        return q_report, q_late
+    q_final = _start(report, batch_writer(final_target), f"{checkpoint}/final", "append", available_now,
+                     "final_daily_report")
+    return q_report, q_late, q_final
+
+
+def final_daily_report(spark: SparkSession, final_target: str, cats: Categories) -> DataFrame:
+    """Rows of the daily report whose day is final (each written once)."""
+    try:
+        rows = spark.read.parquet(final_target)
+    except AnalysisException:
+        return spark.createDataFrame([], "log_date date, Contract string").select(
+            "log_date", "Contract", *[F.lit(None).cast("bigint").alias(c) for c in cats.spec.report_columns])
+    return rows.select("log_date", "Contract", *cats.spec.report_columns)
 
 
 def current_daily_report(spark: SparkSession, target: str, cats: Categories) -> DataFrame:
