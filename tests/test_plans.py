@@ -131,3 +131,23 @@ def test_kept_request_reports_read_back_as_computed(spark, sf001):
     computed = request_jobs.request_report_rows(spark, sf001)
     assert kept.columns == computed.columns
     assert rows_of(kept) == rows_of(computed)
+
+
+def test_dyadic_blocks_cover_each_range_exactly_once(spark):
+    import random
+
+    rng = random.Random(3)
+    epoch = dt.date(1970, 1, 1)
+    rows = []
+    for i in range(120):
+        s = dt.date(1969, 12, 1) + dt.timedelta(days=rng.randrange(0, 40_000))
+        span = rng.choice([0, 1, 2, 6, 29, 30, 364, 5000, rng.randrange(0, 3000)])
+        rows.append((i, "period", s, s + dt.timedelta(days=span)))
+    ranges = spark.createDataFrame(rows, "request_id bigint, kind string, start_date date, end_date date")
+    blocks = {}
+    for r in req.dyadic_blocks(ranges).collect():
+        blocks.setdefault(r.request_id, []).append((r.level, r.block))
+    for i, _, s, e in rows:
+        days = sorted(d for lv, b in blocks[i] for d in range(b * 2 ** lv, (b + 1) * 2 ** lv))
+        assert days == list(range((s - epoch).days, (e - epoch).days + 1))
+        assert len(blocks[i]) <= 2 * max(1, ((e - s).days + 1).bit_length())

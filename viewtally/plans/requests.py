@@ -125,7 +125,7 @@ def run_report_requests(spark: SparkSession, base_dir: str, target: str | None =
         days = req.request_days(chosen)
         pointers = days.where(F.col("kind") != "period").withColumn("run", F.lit(run))
         _write(pointers.repartition("request_id"), f"{target}/days", write_mode)
-        period = req.spread_for_write(req.period_rows(days, daily, spec), chosen, daily)
+        period = req.spread_for_write(req.period_rows(chosen, daily, spec), chosen, daily)
         _write(period, f"{target}/period", write_mode)
     return outcomes
 
