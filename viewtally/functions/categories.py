@@ -141,7 +141,7 @@ def spec_from_catalog(catalog: DataFrame, max_codes: int = MAX_INLINE_CODES) ->
 
     At most ``max_codes + 1`` rows reach the Spark driver. A catalog within
     that bound becomes an inline ``CASE`` expression. A larger one keeps only
-    its (few) categories on the driver and is joined against the log.
+    its (few) categories on the Spark driver and is joined against the log.
     """
     rows = (
         catalog.select("app_code", "category", "report_column", "report_order")

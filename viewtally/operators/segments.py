@@ -4,7 +4,7 @@ A contract's features are the shares of its reported viewing time in the five
 report categories (each total over the contract's grand total). Contracts
 without positive reported time have no shares and are left out. Clustering is
 Spark ML's distributed k-means (k-means|| initialisation, Lloyd iterations);
-only the k centres travel to the driver.
+only the k centres travel to the Spark driver.
 """
 
 from __future__ import annotations
