@@ -207,3 +207,20 @@ def test_reports_export_one_csv_when_given_a_target(spark, tiny, tmp_path):
         assert rows_of(back) == rows_of(job(spark, tiny, "20250601", "20250602"))
         with pytest.raises(Exception):
             job(spark, tiny, "20250601", "20250602", target=target)
+
+
+def test_large_catalog_join_path_matches_inline_mapping(spark, sf001):
+    from viewtally.functions.categories import spec_from_catalog
+    from viewtally.operators import reports as ops
+    from viewtally.sources.tables import read_log, read_table
+
+    catalog = read_table(spark, sf001, "app_catalog")
+    inline = spec_from_catalog(catalog)
+    joined = spec_from_catalog(catalog, max_codes=3)
+    assert inline.catalog is None and joined.catalog is not None
+    assert joined.spec.report_columns == inline.spec.report_columns
+    log = read_log(spark, sf001)
+    cols = ["log_date", "Contract", "AppName", "TotalDuration", "Category"]
+    assert rows_of(joined.apply(log).select(*cols)) == rows_of(inline.apply(log).select(*cols))
+    assert rows_of(ops.period_report(joined.apply(log), joined.spec)) == rows_of(
+        ops.period_report(inline.apply(log), inline.spec))

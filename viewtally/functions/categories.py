@@ -136,7 +136,8 @@ class Categories:
         return categorize_by_join(log, self.catalog, app_col, out_col, self.spec.other_label)
 
 
-def spec_from_catalog(catalog: DataFrame, max_codes: int = MAX_INLINE_CODES) -> Categories:
+def spec_from_catalog(catalog: DataFrame, max_codes: int = MAX_INLINE_CODES,
+                      max_categories: int = MAX_INLINE_CODES) -> Categories:
     """Read an ``app_catalog`` table into a category mapping.
 
     At most ``max_codes + 1`` rows reach the Spark driver. A catalog within
@@ -153,10 +154,10 @@ def spec_from_catalog(catalog: DataFrame, max_codes: int = MAX_INLINE_CODES) ->
     cats = (
         catalog.select("category", "report_column", "report_order")
         .distinct()
-        .limit(max_codes + 1)
+        .limit(max_categories + 1)
         .collect()
     )
-    if len(cats) > max_codes:
+    if len(cats) > max_categories:
         raise ValueError("app_catalog holds more categories than a report can have columns")
     spec = CategorySpec(
         tuple(
