@@ -44,6 +44,8 @@ def kmeans_segments(report: DataFrame, spec: CategorySpec, k: int = DEFAULT_K, s
         raise ValueError(f"k-means needs at least two segments, got k={k}")
     shares = category_shares(report, spec)
     cols = share_columns(spec)
+    if shares.isEmpty():
+        return shares.select("Contract", F.lit(None).cast("int").alias("segment"), *cols)
     features = VectorAssembler(inputCols=cols, outputCol="__features").transform(shares)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="__features",
                    predictionCol="segment").fit(features)
