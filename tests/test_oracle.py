@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tests.helpers import assert_same
-from viewtally.plans import audits, ingest, reports, requests, tables
+from viewtally.plans import analytics, audits, ingest, reports, requests, tables
 from viewtally.streaming import jobs as streaming_jobs
 
 JOBS = {
@@ -32,6 +32,7 @@ JOBS = {
     "validate_report_requests": (requests.validate_report_requests, requests.VALIDATE_REPORT_REQUESTS_SQL),
     "calendar_days": (requests.calendar_days, requests.CALENDAR_DAYS_SQL),
     "run_report_requests": (requests.run_report_requests, requests.REPORT_REQUEST_OUTCOMES_SQL),
+    "device_linked_contracts": (analytics.device_linked_contracts, analytics.DEVICE_LINKED_CONTRACTS_SQL),
     "upsert_log_records": (tables.upsert_log_records, tables.UPSERT_LOG_RECORDS_SQL),
     "dedupe_exact_rows": (audits.dedupe_exact_rows, audits.DEDUPE_EXACT_ROWS_SQL),
     "project_nested": (reports.project_nested, reports.PROJECT_NESTED_SQL),
