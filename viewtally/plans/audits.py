@@ -84,8 +84,17 @@ def reconcile(spark: SparkSession, base_dir: str, start: str = DEFAULT_START,
     With ``fail_on_mismatch`` the run raises when any contract is unbalanced.
     """
     cats = read_categories(spark, base_dir)
-    raw = cats.apply(range_filter(read_log(spark, base_dir), start, end))
-    totals = ops.category_totals(raw)
+    log = cats.apply(range_filter(read_log(spark, base_dir), start, end))
+    # One scan and one shuffle give both stages built from raw rows: the
+    # (Contract) level of the rollup is the raw total, the (Contract,
+    # Category) level the category totals. The report is pivoted from the
+    # latter. The rollup (a few rows per contract) is checkpointed so that
+    # the stages read it, not the log again.
+    rolled = log.rollup("Contract", "Category").agg(
+        F.sum("TotalDuration").alias("TotalDuration"), F.grouping_id().alias("__level")
+    ).checkpoint()
+    raw = rolled.where(F.col("__level") == 1).select("Contract", "TotalDuration")
+    totals = rolled.where(F.col("__level") == 0).select("Contract", "Category", "TotalDuration")
     report = ops.report_from_totals(totals, cats.spec)
     result = aud.reconcile(raw, totals, report, cats.spec)
     if fail_on_mismatch:
