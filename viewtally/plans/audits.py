@@ -107,8 +107,13 @@ def reconcile_stacked_period(spark: SparkSession, base_dir: str, start: str = DE
     """The stacked report summed per contract against the period report."""
     cats = read_categories(spark, base_dir)
     log = cats.apply(range_filter(read_log(spark, base_dir), start, end))
-    stacked = ops.stacked_report(log, cats.spec, keep_day=True)
-    period = ops.period_report(log, cats.spec)
+    # Both reports from raw rows in one scan: the (Contract, log_date) level of
+    # the rollup is the stacked report, the (Contract) level the period report.
+    rolled = log.rollup("Contract", "log_date").agg(
+        *ops.report_measures(cats.spec), F.grouping_id().alias("__level")
+    ).checkpoint()
+    stacked = rolled.where(F.col("__level") == 0).drop("__level")
+    period = rolled.where(F.col("__level") == 1).drop("__level", "log_date")
     return aud.reconcile_stacked_period(stacked, period, cats.spec)
 
 
