@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.categories import OTHER_COLUMN
 from ..operators import requests as req
 from ..session import fresh_dir
+from ..sources.csv_export import persisted
 from ..sources.tables import REPORT_REQUESTS, read_categories, read_log, read_table
 
 
@@ -120,13 +121,22 @@ def run_report_requests(spark: SparkSession, base_dir: str, target: str | None =
         f"{target}/outcomes/run={run}")
     outcomes = spark.read.parquet(f"{target}/outcomes/run={run}")
 
-    for statuses, write_mode in ((("replaced", "written"), "overwrite"), (("appended",), "append")):
+    groups = ((("replaced", "written"), "overwrite"), (("appended",), "append"))
+    for statuses, write_mode in groups:
         chosen = outcomes.where(F.col("status").isin(*statuses)).withColumn("status", F.lit("ok"))
-        days = req.request_days(chosen)
-        pointers = days.where(F.col("kind") != "period").withColumn("run", F.lit(run))
+        pointers = req.request_days(chosen).where(F.col("kind") != "period").withColumn("run", F.lit(run))
         _write(pointers.repartition("request_id"), f"{target}/days", write_mode)
-        period = req.spread_for_write(req.period_rows(chosen, daily, spec), chosen, daily)
-        _write(period, f"{target}/period", write_mode)
+
+    # Period rows of every request to write are computed once and kept while
+    # the replacing and the appending writes take their share.
+    writable = outcomes.where(F.col("status").isin("replaced", "written", "appended"))
+    chosen = writable.withColumn("status", F.lit("ok"))
+    appending = writable.select("request_id", (F.col("status") == "appended").alias("__append"))
+    period = req.spread_for_write(req.period_rows(chosen, daily, spec), chosen, daily).join(
+        req.bounded_broadcast(appending, req.MAX_BROADCAST_REQUEST_DAYS), "request_id")
+    with persisted(period) as rows:
+        for append, write_mode in ((False, "overwrite"), (True, "append")):
+            _write(rows.where(F.col("__append") == append).drop("__append"), f"{target}/period", write_mode)
     return outcomes
 
 
