@@ -53,3 +53,21 @@ def test_reports_equal_brute_force_under_any_partitioning(spark, log_rows, parts
     categorized = CATS.apply(shuffled)
     assert spark_rows(ops.period_report(categorized, CATS.spec)) == brute_period(log_rows)
     assert spark_rows(ops.stacked_report(categorized, CATS.spec, keep_day=True)) == brute_period(log_rows, True)
+
+
+def test_reports_with_a_hot_contract_equal_brute_force(spark):
+    # Made-up rows: one contract holds a third of them, spread over many partitions.
+    import random
+
+    rng = random.Random(11)
+    codes = [code for code, *_ in CATALOG] + ["XYZ", None]
+    log_rows = []
+    for i in range(3000):
+        contract = "HOT" if i % 3 == 0 else f"C{rng.randrange(200)}"
+        log_rows.append((f"2025-06-0{1 + i % 3}", contract, rng.choice(codes), rng.randrange(-5, 500)))
+    df = spark.createDataFrame(
+        log_rows, "day string, Contract string, AppName string, TotalDuration bigint"
+    ).selectExpr("to_date(day) AS log_date", "Contract", "AppName", "TotalDuration").repartition(16)
+    categorized = CATS.apply(df)
+    assert spark_rows(ops.period_report(categorized, CATS.spec)) == brute_period(log_rows)
+    assert spark_rows(ops.stacked_report(categorized, CATS.spec, keep_day=True)) == brute_period(log_rows, True)
