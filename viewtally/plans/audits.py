@@ -118,34 +118,42 @@ def reconcile_stacked_period(spark: SparkSession, base_dir: str, start: str = DE
 
 
 def contract_activity_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per contract (null a group): days with rows, rows and total duration."""
     return act.contract_activity_days(read_log(spark, base_dir))
 
 
 def contract_first_last_seen(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per contract: first and last day seen and the number of active days."""
     return act.contract_first_last_seen(read_log(spark, base_dir))
 
 
 def new_contracts_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day: active contracts, those seen for the first time, and returning ones."""
     return act.new_contracts_per_day(read_log(spark, base_dir))
 
 
 def rolling_7day_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per contract and active day: the day's total and the trailing seven-day total."""
     return act.rolling_7day_totals(read_log(spark, base_dir))
 
 
 def contract_day_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days on which a contract watched more than its mean plus three standard deviations."""
     return act.contract_day_outliers(read_log(spark, base_dir))
 
 
 def weekday_weekend_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per contract: viewing time on weekdays and on weekends."""
     return act.weekday_weekend_split(read_log(spark, base_dir))
 
 
 def device_count_per_contract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per contract: distinct devices and rows."""
     return act.device_count_per_contract(read_log(spark, base_dir))
 
 
 def shared_devices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Devices seen under two or more contracts, with those contracts."""
     return act.shared_devices(read_log(spark, base_dir))
 
 
@@ -157,24 +165,28 @@ def _period(spark: SparkSession, base_dir: str, start: str, end: str):
 
 def most_watched_category(spark: SparkSession, base_dir: str, start: str = DEFAULT_START,
                           end: str = DEFAULT_END) -> DataFrame:
+    """Per contract: the report category with the largest total over the range."""
     report, spec = _period(spark, base_dir, start, end)
     return act.most_watched_category(report, spec)
 
 
 def contract_taste(spark: SparkSession, base_dir: str, start: str = DEFAULT_START,
                    end: str = DEFAULT_END) -> DataFrame:
+    """Per contract: the report categories it watched over the range, in report order."""
     report, spec = _period(spark, base_dir, start, end)
     return act.contract_taste(report, spec)
 
 
 def category_share(spark: SparkSession, base_dir: str, start: str = DEFAULT_START,
                    end: str = DEFAULT_END) -> DataFrame:
+    """Per contract and report category: the share of the contract's reported time."""
     report, spec = _period(spark, base_dir, start, end)
     return act.category_share(report, spec)
 
 
 def top_contracts_per_category(spark: SparkSession, base_dir: str, start: str = DEFAULT_START,
                                end: str = DEFAULT_END, k: int = 10) -> DataFrame:
+    """For each report category, the ``k`` contracts with the most time over the range."""
     report, spec = _period(spark, base_dir, start, end)
     return act.top_contracts_per_category(report, spec, k)
 
