@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.days import days_in_range, month_range, range_filter, resolve_range
+from ..functions.days import day_key, days_in_range, log_date_of, month_range, range_filter, resolve_range
 from ..operators import reports as ops
 from ..sources.csv_export import read_csv, write_csv
 from ..sources.tables import VIEW_LOG, flatten_log, read_categories, read_log, read_table
@@ -51,9 +51,15 @@ def missing_days(log: DataFrame, start: str, end: str) -> list[dt.date]:
     Reads only the file-name column; the result has at most one row per day.
     """
     wanted = days_in_range(start, end)
-    present = {
-        r[0] for r in range_filter(log, start, end).select("log_date").distinct().collect()
-    }
+    if "file_name" in log.columns:
+        # Distinct file names first (a dictionary-encoded column, pruned to the
+        # range by the scan), then dates for those few names only.
+        first, last = day_key(wanted[0]), day_key(wanted[-1] + dt.timedelta(days=1))
+        names = log.where((F.col("file_name") >= first) & (F.col("file_name") < last)).select("file_name")
+        days = names.distinct().select(log_date_of(F.col("file_name")))
+    else:
+        days = range_filter(log, start, end).select("log_date").distinct()
+    present = {r[0] for r in days.collect()}
     return [d for d in wanted if d not in present]
 
 
