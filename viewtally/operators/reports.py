@@ -107,29 +107,28 @@ def fill_zero(wide: DataFrame, key: str = "Contract") -> DataFrame:
     return wide.fillna(0, subset=measures) if measures else wide
 
 
-def present_labels(categorized: DataFrame) -> list[str]:
-    """Category labels that occur in the input, in binary order.
-
-    The result is bounded by the number of categories plus one (other), so
-    collecting it is safe.
-    """
-    rows = categorized.select("Category").distinct().collect()
-    return sorted((r[0] for r in rows), key=lambda s: s.encode("utf-8"))
-
-
 def single_day_report(categorized: DataFrame, spec: CategorySpec) -> DataFrame:
     """A day's report with a column per category present, 'other' kept.
 
     Columns follow the binary order of the category labels, renamed to report
-    names. Finding the labels costs one pass; the report itself is one
-    aggregation of conditional sums.
+    names. One aggregation reads the day once and produces, per contract, the
+    sum and the row count of every known category; that small result is
+    checkpointed, the categories with rows are read off its counts, and the
+    report is selected from it.
     """
-    labels = present_labels(categorized)
+    labels = [*spec.labels, spec.other_label]
+    wide = categorized.groupBy("Contract").agg(
+        *[category_sum(label).alias(f"__sum{i}") for i, label in enumerate(labels)],
+        *[F.count(F.when(F.col("Category") == F.lit(label), F.lit(1))).alias(f"__n{i}")
+          for i, label in enumerate(labels)],
+    ).checkpoint()
+    counts = wide.agg(*[F.sum(f"__n{i}") for i in range(len(labels))]).first()
+    present = sorted(
+        ((label, i) for i, label in enumerate(labels) if (counts[i] or 0) > 0),
+        key=lambda p: p[0].encode("utf-8"),
+    )
     rename = spec.label_to_column()
-    measures = [category_sum(label).alias(rename.get(label, label)) for label in labels]
-    if not measures:
-        return categorized.select("Contract").limit(0)
-    return categorized.groupBy("Contract").agg(*measures)
+    return wide.select("Contract", *[F.col(f"__sum{i}").alias(rename.get(label, label)) for label, i in present])
 
 
 def union_reports(reports: Sequence[DataFrame]) -> DataFrame:
