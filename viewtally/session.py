@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,3 +32,11 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> None:
     """Set the checkpoint folder to ``fallback`` only if the session has none."""
     if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
         spark.sparkContext.setCheckpointDir(fallback)
+
+
+def write_once(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a frame into a new folder under the checkpoint folder and read it
+    back: computed once, cut from its lineage, and safe from lost executors."""
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
