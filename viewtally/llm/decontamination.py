@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import write_once
-from .rows import ROW_KEY, drop_rows, read_table, row_key, text_of
+from .rows import ROW_KEY, drop_rows, if_few, read_table, row_key, text_of
 
 WINDOW = 5
 MIN_SHARE = 0.8
@@ -23,7 +23,7 @@ BROADCAST_WINDOWS = 1_000_000
 # Private characters mark the slots: names, numbers and units.
 _NAME, _NUMBER, _UNIT = "", "", ""
 # A capitalised word that doesn't start a sentence or line.
-_NAMES = r"(?<=[\p{L}\p{N},;:] )\p{Lu}\p{Ll}+"
+_NAMES = r"\p{Lu}(?<=[\p{L}\p{N},;:] .)\p{Ll}+"
 _UNITS = r"kilometers|kilograms|minutes|seconds|dollars|percent|meters|euros|grams|hours|miles|days|km|kg|cm|mm|ml|mph|lb|m|g|l|h|s"
 _SEPARATORS = f"[^\\p{{L}}\\p{{N}}{_NAME}-{_UNIT}]+"
 
@@ -32,7 +32,7 @@ def _marked(text: Column) -> Column:
     """Lower-case text with a mark before each slot's value."""
     text = F.lower(F.regexp_replace(text, _NAMES, f"{_NAME}$0"))
     text = F.regexp_replace(text, "[0-9]+", f"{_NUMBER}$0")
-    return F.regexp_replace(text, f"(?<={_NUMBER}[0-9]{{1,18}}) ?({_UNITS})(?![\\p{{L}}\\p{{N}}])", f" {_UNIT}$1")
+    return F.regexp_replace(text, f"({_NUMBER}[0-9]+) ?({_UNITS})(?![\\p{{L}}\\p{{N}}])", f"$1 {_UNIT}$2")
 
 
 def _words(marked: Column) -> Column:
@@ -78,14 +78,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_share
     sizes = asked.groupBy(*item).agg(F.count(F.lit(1)).alias("windows"))
     said = _windows(docs.select("doc_id", *row_key("doc_id", "text"), text_of("text").alias("said")), F.col("said"), window)
     sought = asked.select("item_id", *item, "asked_at", "hash")
-    if sought.count() <= broadcast_windows:
-        sought = F.broadcast(sought)
     pair = ("doc_id", *ROW_KEY, "item_id", *item)
     # a question's window is looked for once in a document: at its first place
-    met = said.drop("said").join(sought, "hash").groupBy(*pair, "asked_at").agg(F.min("at").alias("at"))
+    met = said.drop("said").join(if_few(sought, broadcast_windows), "hash").groupBy(*pair, "asked_at").agg(F.min("at").alias("at"))
     spots = met.groupBy(*pair).agg(F.collect_list(F.struct("asked_at", "at")).alias("spots"))
     near = write_once(
-        spots.join(F.broadcast(sizes) if sizes.count() <= broadcast_windows else sizes, list(item))
+        spots.join(if_few(sizes, broadcast_windows), list(item))
         .withColumn("share", F.size("spots") / F.col("windows"))
         .where(F.col("share") >= min_share),
         "leak-candidates",
@@ -106,7 +104,8 @@ def _agreement(near: DataFrame, docs: DataFrame, questions: DataFrame, item: tup
     )
     wanted = near.join(slotted, list(item)).select(*ROW_KEY, *item, "spots", "asked")
     texts = docs.select(*row_key("doc_id", "text"), text_of("text").alias("said"))
-    texts = texts.join(wanted.select(*ROW_KEY).distinct(), list(ROW_KEY), "left_semi").dropDuplicates(list(ROW_KEY))
+    sought = write_once(wanted.select(*ROW_KEY).distinct(), "leak-texts")
+    texts = texts.join(if_few(sought), list(ROW_KEY), "left_semi").dropDuplicates(list(ROW_KEY))
     texts = texts.select(*ROW_KEY, F.explode(F.array(_words(_marked(F.col("said"))))).alias("words"))
     both = wanted.join(texts, list(ROW_KEY))
     spot = both.select(*ROW_KEY, *item, "asked", "words", F.explode("spots").alias("spot"))

@@ -10,11 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import write_once
+
 ROW_KEY = ("row_id", "row_digest")
 
 # A key with more than one row in so many is joined by broadcast.
 HOT_SHARE = 1000
 
+# Row keys are broadcast up to this number, about 50 MB.
+BROADCAST_KEYS = 500_000
+
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
@@ -47,6 +52,11 @@ def free_names(frame: DataFrame, *names: str) -> list[str]:
     return out
 
 
+def if_few(keys: DataFrame, most: int = BROADCAST_KEYS) -> DataFrame:
+    """The written frame, to be broadcast in a join if it has few enough rows."""
+    return F.broadcast(keys) if keys.count() <= most else keys
+
+
 def _with_key(docs: DataFrame, keys: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, DataFrame, list[str]]:
     names = free_names(docs, *ROW_KEY)
     row_id, digest = row_key(id_column, text_column)
@@ -64,9 +74,9 @@ def keep_rows(docs: DataFrame, keys: DataFrame, id_column: str = "doc_id", text_
 
 
 def drop_rows(docs: DataFrame, keys: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents whose ROW_KEY isn't in ``keys``."""
-    rows, unwanted, names = _with_key(docs, keys, id_column, text_column)
-    return rows.join(unwanted, names, "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    """The documents whose ROW_KEY isn't in ``keys``. Few keys are broadcast, so the texts stay where they are."""
+    rows, unwanted, names = _with_key(docs, write_once(keys.select(*ROW_KEY), "row-keys"), id_column, text_column)
+    return rows.join(if_few(unwanted), names, "left_anti").select(*[f"`{c}`" for c in docs.columns])
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
