@@ -15,19 +15,21 @@ import regex
 PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 _CUT = re.compile(r"(?<!\s) (?!\s)")
 
-# Pieces and words kept by a worker, and the longest that is kept.
-KEPT = 600_000
+# Pieces and as many words kept by a worker (some 70 MB), and the longest that is kept.
+KEPT = 150_000
 LONGEST = 100
 
 
 class PieceEncoder:
     """Encodes texts as little-endian 32-bit ids.
 
-    ``encode_words`` gives the ids of each match of the pattern in that form.
+    ``encode_words`` gives the ids of each match of the pattern in that form;
+    ``kept`` limits the pieces and the words that are remembered.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]]):
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], kept: int = KEPT):
         self._encode_words = encode_words
+        self._kept = kept
         self._pieces: dict[str, bytes] = {}
         self._words: dict[str, bytes] = {}
 
@@ -41,9 +43,9 @@ class PieceEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""
-        if len(self._pieces) > KEPT:
+        if len(self._pieces) > self._kept:
             self._pieces.clear()
-        if len(self._words) > KEPT:
+        if len(self._words) > self._kept:
             self._words.clear()
         known = self._pieces
         first, *rest = text.split(" ")

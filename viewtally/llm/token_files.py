@@ -36,6 +36,9 @@ from .rows import read_table, text_of
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 
+# The library is slow on words that it hasn't seen, so a worker remembers many (some 250 MB).
+KEPT_PIECES = 600_000
+
 BLOCK = 4096
 PERCENTILE = 95
 _LANES = 64  # a block is 64 rows of 64 lanes; each lane packs its 64 values into as many words as the width
@@ -206,7 +209,7 @@ def _worker_encoder(path: str) -> PieceEncoder:
         spelt = [w.encode().decode("latin-1").translate(letters) for w in words]
         return [np.array([t.id for t in model.tokenize(w)], "<u4").tobytes() for w in spelt]
 
-    return PieceEncoder(encode_words)
+    return PieceEncoder(encode_words, KEPT_PIECES)
 
 
 def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = END_ID) -> DataFrame:

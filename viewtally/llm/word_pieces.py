@@ -33,7 +33,7 @@ class PieceCounter:
     ``popped`` the pieces that this completes; -1 if the word can't be spelt.
     """
 
-    KEPT = 1_000_000
+    KEPT = 300_000
 
     def __init__(self, first: Iterable[bytes], later: Iterable[bytes]):
         self._children: list[dict[int, int]] = [{}, {}]  # the roots of first and later pieces
