@@ -11,10 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.tiny import rows_of
+from viewtally.functions.days import DAY_FILE_PATTERN
+from viewtally.functions.json_lines import INTEGER_TEXT_PATTERN
 from viewtally.operators import audits as aud
 from viewtally.operators import reports as ops
 from viewtally.operators import requests as req
-from viewtally.plans import reports
+from viewtally.plans import audits, reports
 from viewtally.plans import requests as request_jobs
 from viewtally.sources.tables import read_categories, read_log
 
@@ -45,6 +47,21 @@ def test_contract_lookup_reaches_the_scan(spark, sf001):
     assert "EqualTo(_source.Contract,PUB0000001)" in plan
 
 
+def test_audits_notice_a_broken_report_job(spark, sf001, monkeypatch):
+    sound = ops.period_report
+    monkeypatch.setattr(ops, "period_report", lambda *a, **k: sound(*a, **k).withColumn("TVDuration", F.col("TVDuration") + 1))
+    with pytest.raises(aud.UnbalancedError):
+        audits.reconcile(spark, sf001)
+    assert audits.reconcile_stacked_period(spark, sf001).where(~F.col("equal")).count() > 0
+
+
+def test_numbers_and_day_names_end_where_they_end(spark):
+    row = spark.range(1).select(
+        F.lit("12\n").rlike(INTEGER_TEXT_PATTERN), F.lit("12").rlike(INTEGER_TEXT_PATTERN), F.lit("20250601.json\n").rlike(DAY_FILE_PATTERN)
+    ).first()
+    assert tuple(row) == (False, True, False)
+
+
 def test_reconcile_flags_a_tampered_report(spark, sf001):
     cats = read_categories(spark, sf001)
     raw = cats.apply(read_log(spark, sf001))

@@ -167,6 +167,11 @@ def spec_from_catalog(catalog: DataFrame, max_codes: int = MAX_INLINE_CODES,
             )
         )
     )
+    if len({c.column for c in spec.categories}) != len(spec.categories):
+        raise ValueError("two categories feed the same report column")
+    twice = catalog.groupBy("app_code").count().where("count > 1").first()
+    if twice:
+        raise ValueError(f"app code {twice[0]!r} is mapped twice")
     return Categories(spec, catalog)
 
 

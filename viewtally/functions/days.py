@@ -15,8 +15,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DAY_KEY_PATTERN = "^[0-9]{8}$"
-DAY_FILE_PATTERN = "^[0-9]{8}[.]json$"
+DAY_KEY_PATTERN = r"\A[0-9]{8}\z"
+DAY_FILE_PATTERN = r"\A[0-9]{8}[.]json\z"
 _DAY_KEY_RE = re.compile(r"[0-9]{8}")
 
 

@@ -155,16 +155,16 @@ def strip_space(col: Column) -> Column:
     return F.regexp_replace(col, r"^\s+|\s+$", "")
 
 
-def unknown_app_codes(log: DataFrame, spec: CategorySpec) -> DataFrame:
-    """App codes that fall to 'other', with volume and the catalog code they resemble."""
-    codes = [c for cat in spec.categories for c in cat.codes]
-    unknown = log.where(F.col("AppName").isNull() | ~F.col("AppName").isin(codes))
-    near = F.upper(strip_space(F.col("AppName")))
-    return (
-        unknown.groupBy("AppName")
-        .agg(F.count(F.lit(1)).alias("n_rows"), sum_or_zero("TotalDuration").alias("total_duration"))
-        .withColumn("near_code", F.when(near.isin(codes), near))
+def unknown_app_codes(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """App codes that fall to 'other', with volume and the catalog code they
+    resemble. The log is summed by code first, so the joins see distinct codes."""
+    codes = catalog.where(F.col("app_code").isNotNull()).select(F.col("app_code").alias("near_code")).distinct()
+    used = log.groupBy("AppName").agg(
+        F.count(F.lit(1)).alias("n_rows"), sum_or_zero("TotalDuration").alias("total_duration")
     )
+    unknown = used.join(codes, F.col("AppName") == F.col("near_code"), "left_anti")
+    near = F.upper(strip_space(F.col("AppName")))
+    return unknown.join(codes, near == F.col("near_code"), "left").select("AppName", "n_rows", "total_duration", "near_code")
 
 
 def daily_category_totals(categorized: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from ..functions.days import range_filter
 from ..operators import activity as act
 from ..operators import audits as aud
 from ..operators import reports as ops
-from ..sources.tables import VIEW_LOG, flatten_log, read_categories, read_log, read_table
+from ..session import write_once
+from ..sources.tables import APP_CATALOG, VIEW_LOG, flatten_log, read_categories, read_log, read_table
 from .common import CATEGORIZED_CTE, DEFAULT_END, DEFAULT_START, LOG_CTE, default_range_sql, report_sums_sql
 
 
@@ -61,8 +62,7 @@ def hot_contracts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unknown_app_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     """App codes outside the catalog, with volume and nearest catalog code."""
-    cats = read_categories(spark, base_dir)
-    return aud.unknown_app_codes(read_log(spark, base_dir), cats.spec)
+    return aud.unknown_app_codes(read_log(spark, base_dir), read_table(spark, base_dir, APP_CATALOG))
 
 
 def daily_category_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,25 +78,17 @@ def day_over_day_change(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reconcile(spark: SparkSession, base_dir: str, start: str = DEFAULT_START,
-              end: str = DEFAULT_END, fail_on_mismatch: bool = False) -> DataFrame:
+              end: str = DEFAULT_END, fail_on_mismatch: bool = True) -> DataFrame:
     """Every contract followed through raw log, category totals and period report.
 
-    With ``fail_on_mismatch`` the run raises when any contract is unbalanced.
+    Each stage is computed from the log by the job's own code, so a fault in one
+    of them shows. With ``fail_on_mismatch`` the run raises when any contract is
+    unbalanced.
     """
     cats = read_categories(spark, base_dir)
     log = cats.apply(range_filter(read_log(spark, base_dir), start, end))
-    # One scan and one shuffle give both stages built from raw rows: the
-    # (Contract) level of the rollup is the raw total, the (Contract,
-    # Category) level the category totals. The report is pivoted from the
-    # latter. The rollup (a few rows per contract) is checkpointed so that
-    # the stages read it, not the log again.
-    rolled = log.rollup("Contract", "Category").agg(
-        F.sum("TotalDuration").alias("TotalDuration"), F.grouping_id().alias("__level")
-    ).checkpoint()
-    raw = rolled.where(F.col("__level") == 1).select("Contract", "TotalDuration")
-    totals = rolled.where(F.col("__level") == 0).select("Contract", "Category", "TotalDuration")
-    report = ops.report_from_totals(totals, cats.spec)
-    result = aud.reconcile(raw, totals, report, cats.spec)
+    report = ops.period_report(log, cats.spec)
+    result = write_once(aud.reconcile(log, ops.category_totals(log), report, cats.spec), "reconciled")
     if fail_on_mismatch:
         aud.assert_balanced(result)
     return result
@@ -107,14 +99,7 @@ def reconcile_stacked_period(spark: SparkSession, base_dir: str, start: str = DE
     """The stacked report summed per contract against the period report."""
     cats = read_categories(spark, base_dir)
     log = cats.apply(range_filter(read_log(spark, base_dir), start, end))
-    # Both reports from raw rows in one scan: the (Contract, log_date) level of
-    # the rollup is the stacked report, the (Contract) level the period report.
-    rolled = log.rollup("Contract", "log_date").agg(
-        *ops.report_measures(cats.spec), F.grouping_id().alias("__level")
-    ).checkpoint()
-    stacked = rolled.where(F.col("__level") == 0).drop("__level")
-    period = rolled.where(F.col("__level") == 1).drop("__level", "log_date")
-    return aud.reconcile_stacked_period(stacked, period, cats.spec)
+    return aud.reconcile_stacked_period(ops.stacked_report(log, cats.spec), ops.period_report(log, cats.spec), cats.spec)
 
 
 def contract_activity_days(spark: SparkSession, base_dir: str) -> DataFrame:

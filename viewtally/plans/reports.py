@@ -153,9 +153,12 @@ def report_stacked_month(spark: SparkSession, base_dir: str, month: str = DEFAUL
 
 
 def report_single_day(spark: SparkSession, base_dir: str, day: str = DEFAULT_START) -> DataFrame:
-    """One day's report: a column per category present, 'other' kept."""
+    """One day's report: a column per category present, 'other' kept. Raises if
+    the log has no such day."""
     cats = read_categories(spark, base_dir)
     log = cats.apply(range_filter(read_log(spark, base_dir), day, day))
+    if log.isEmpty():
+        raise ValueError(f"no log for day {day}")
     return ops.fill_zero(ops.single_day_report(log, cats.spec))
 
 

@@ -39,7 +39,7 @@ def day_paths(directory: str, start: str, end: str) -> list[str]:
 DURATION_TYPES = ("bigint", "double")
 BAD_DURATION_ACTIONS = ("null", "fail")
 
-INTEGER_OR_DECIMAL_PATTERN = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_OR_DECIMAL_PATTERN = r"\A[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _duration(text: Column, duration_type: str, on_bad: str) -> Column:
