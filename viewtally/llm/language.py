@@ -31,7 +31,7 @@ MAX_BITS = 6.5
 
 _LETTER = re.compile(r"[^\W\d_]")
 _END = 0xFF  # never part of UTF-8
-_BLOCK = 1 << 20
+_BLOCK = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -111,7 +111,7 @@ def train(texts: dict[str, list[str]], order: int = ORDER, sample_bytes: int = S
 
 
 def _blocks(texts: list[bytes], order: int) -> Iterator[tuple[bytes, list[int], list[int]]]:
-    """Joined texts of about a megabyte, with the start and text of each part.
+    """Joined texts of about a quarter megabyte, with the start and text of each part.
     Parts of text -1 only separate, or repeat the context of a long text's next part."""
     parts, size = [], 0
     for i, text in enumerate(texts):
