@@ -15,8 +15,10 @@ import regex
 PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 _CUT = re.compile(r"(?<!\s) (?!\s)")
 
-# Pieces and as many words kept by a worker (some 70 MB), and the longest that is kept.
-KEPT = 150_000
+# Pieces and words kept by a worker (some 150 MB), and the longest that is kept.
+# Merging a new word takes far longer than splitting a new piece into known ones.
+KEPT_PIECES = 150_000
+KEPT_WORDS = 600_000
 LONGEST = 100
 
 
@@ -24,12 +26,12 @@ class PieceEncoder:
     """Encodes texts as little-endian 32-bit ids.
 
     ``encode_words`` gives the ids of each match of the pattern in that form;
-    ``kept`` limits the pieces and the words that are remembered.
+    ``kept_pieces`` and KEPT_WORDS limit what is remembered.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], kept: int = KEPT):
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], kept_pieces: int = KEPT_PIECES):
         self._encode_words = encode_words
-        self._kept = kept
+        self._kept_pieces = kept_pieces
         self._pieces: dict[str, bytes] = {}
         self._words: dict[str, bytes] = {}
 
@@ -43,9 +45,9 @@ class PieceEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""
-        if len(self._pieces) > self._kept:
+        if len(self._pieces) > self._kept_pieces:
             self._pieces.clear()
-        if len(self._words) > self._kept:
+        if len(self._words) > KEPT_WORDS:
             self._words.clear()
         known = self._pieces
         first, *rest = text.split(" ")
