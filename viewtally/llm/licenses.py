@@ -157,7 +157,7 @@ class Scanner:
                 for m in rule.pattern.finditer(joined):
                     start, end = np.searchsorted(gaps, m.span()).tolist()
                     found.append(Detection(rule.label, start, end + 1, rule.priority, rule.confidence))
-        return len(words), [d for d in found if d.priority == 1], suppress(found)
+        return len(words), sorted((d for d in found if d.priority == 1), key=lambda d: d.start), suppress(found)
 
 
 def suppress(found: list[Detection]) -> list[Detection]:
