@@ -181,3 +181,9 @@ def test_every_text_operator_takes_odd_rows(odd_docs, no_docs):
         ):
             assert out.columns[: len(docs.columns)] == docs.columns
             assert len(out.collect()) == docs.count()
+
+
+def test_personal_data_report_counts_its_spans(spark, odd):
+    for r in personal_data.document_personal_data(spark, odd).collect():
+        kinds = [s.split(":")[0] for s in r.spans.split(",")]
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [kinds.count(k) for k in personal_data.PATTERN_KINDS]
