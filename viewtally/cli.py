@@ -6,9 +6,11 @@
     python -m viewtally reconcile --tables DIR --start 20250601 --end 20250630 --out PATH
     python -m viewtally ingest    --tables DIR --out PATH
     python -m viewtally requests  --tables DIR --out PATH
+    python -m viewtally folder    --tables DIR --days DIR --kind period --start 20250601 --end 20250630 --out PATH
 
 Reports are written as one CSV file with a header; the other jobs write
-parquet folders. ``--mode`` is Spark's save mode (default: fail if the output
+parquet folders. ``folder`` reads JSON day files, ``<days>/<yyyyMMdd>.json``, and takes
+only the app catalog from the tables. ``--mode`` is Spark's save mode (default: fail if the output
 exists). The session comes from spark-submit (or ``getOrCreate``).
 """
 
@@ -20,9 +22,10 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from .operators.audits import assert_balanced
-from .plans import audits, ingest, reports, requests
+from .plans import audits, folders, ingest, reports, requests
 from .plans.common import DEFAULT_END, DEFAULT_START
 from .sources.csv_export import SAVE_MODES, write_csv
+from .sources.tables import read_categories
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -47,6 +50,10 @@ def _parser() -> argparse.ArgumentParser:
     job("reconcile", "follow every contract through raw log, category totals and period report")
     job("ingest", "parse landed lines into record and quarantine tables", dated=False)
     job("requests", "answer every report request into kept tables", dated=False)
+    folder = job("folder", "report over a folder of JSON day files")
+    folder.add_argument("--days", required=True, help="folder holding <yyyyMMdd>.json")
+    folder.add_argument("--kind", default="period", choices=folders.KINDS, help="kind of report")
+    folder.add_argument("--allow-missing-days", action="store_true", help="do not fail on days without a file")
     return parser
 
 
@@ -70,6 +77,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             ingest.ingest_day_files(spark, args.tables, target=args.out)
         elif args.job == "requests":
             requests.run_report_requests(spark, args.tables, target=args.out)
+        elif args.job == "folder":
+            folders.folder_report(spark, args.days, read_categories(spark, args.tables), args.kind, args.start,
+                                  args.end, args.out, args.mode, args.allow_missing_days)
         return 0
     finally:
         if own_session:

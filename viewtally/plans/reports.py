@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.days import day_key, days_in_range, log_date_of, month_range, range_filter, resolve_range
+from ..operators import corrections
 from ..operators import reports as ops
+from ..session import fresh_dir
 from ..sources.csv_export import read_csv, write_csv
 from ..sources.tables import VIEW_LOG, flatten_log, read_categories, read_log, read_table
 from .common import (
@@ -145,6 +147,22 @@ def report_stacked(spark: SparkSession, base_dir: str, start: str = DEFAULT_STAR
     return _exported(spark, report, cats.spec, target, mode)
 
 
+def exported_period_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The period report, written as one CSV file in a new folder and read back."""
+    return report_period(spark, base_dir, target=fresh_dir(spark, "report-period"))
+
+
+def exported_stacked_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stacked report, written as one CSV file in a new folder and read back."""
+    return report_stacked(spark, base_dir, target=fresh_dir(spark, "report-stacked"))
+
+
+def restate_published_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows to add or replace in daily reports that went out before all records had arrived."""
+    cats = read_categories(spark, base_dir)
+    return corrections.restated_rows(cats.apply(read_log(spark, base_dir)), cats.spec)
+
+
 def report_stacked_month(spark: SparkSession, base_dir: str, month: str = DEFAULT_MONTH,
                          allow_missing_days: bool = False) -> DataFrame:
     """The stacked report of every day of a ``yyyyMM`` month."""
@@ -280,3 +298,16 @@ SELECT Contract,
 FROM categorized
 GROUP BY Contract
 """
+
+RESTATED_DAYS_SQL = "WITH " + CATEGORIZED_CTE + f""",
+now AS (SELECT log_date, Contract, {report_sums_sql()} FROM categorized GROUP BY log_date, Contract),
+published AS (
+  SELECT log_date, Contract, {report_sums_sql()}
+  FROM categorized WHERE ingest_ts < log_date + INTERVAL 2 DAY GROUP BY log_date, Contract
+),
+changed AS (SELECT * FROM now EXCEPT SELECT * FROM published)
+SELECT c.*, NOT EXISTS (
+  SELECT 1 FROM published p WHERE p.log_date = c.log_date AND p.Contract IS NOT DISTINCT FROM c.Contract
+) AS is_new
+FROM changed c
+"""

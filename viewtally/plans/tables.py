@@ -22,6 +22,7 @@ from ..operators import reports as ops
 from ..operators.versions import RECORD_COLUMNS, latest_versions
 from ..session import fresh_dir
 from ..sources.csv_export import read_csv, write_csv
+from ..sources.day_tables import next_version, read_days, replace_days
 from ..sources.tables import read_categories, read_log
 from .common import DEFAULT_END, DEFAULT_START, LOG_CTE
 from .ingest import REPORT_SCHEMA
@@ -39,34 +40,27 @@ RECORDS_SCHEMA = T.StructType(
     ]
 )
 
-STACKED_COLUMNS = ("log_date", "Contract", "TVDuration", "MovieDuration", "ChildDuration",
-                   "SportDuration", "RelaxDuration")
+STACKED_SCHEMA = T.StructType([T.StructField("log_date", T.DateType()), *REPORT_SCHEMA.fields])
 
 
 def append_day(log: DataFrame, cats: Categories, day: str, target: str) -> None:
     """Compute one day's stacked rows and replace that day in the target table.
 
-    The table is partitioned by day and written with dynamic partition
-    overwrite: the new rows of the day are staged and swapped in when the job
-    commits, other days are untouched, and rerunning a day replaces it instead
-    of doubling it. A day without any log rows fails the run and leaves the
-    table as it was.
+    The day changes all at once (see ``sources.day_tables``), other days are
+    untouched, and rerunning a day replaces it instead of doubling it. A day
+    without any log rows fails the run and leaves the table as it was.
     """
     day_log = range_filter(log, day, day)
     if day_log.select("log_date").isEmpty():
         raise MissingDaysError([parse_day_key(day)])
     rows = ops.stacked_report(cats.apply(day_log), cats.spec, keep_day=True)
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("log_date")
-        .parquet(target)
-    )
+    version = next_version(log.sparkSession, target)
+    days = log.sparkSession.range(1).select(F.lit(parse_day_key(day)).alias("log_date"), F.lit(version).alias("version"))
+    replace_days(rows, days, target)
 
 
 def read_stacked_table(spark: SparkSession, target: str) -> DataFrame:
-    t = spark.read.parquet(target)
-    return t.select(F.col("log_date").cast("date").alias("log_date"), *STACKED_COLUMNS[1:])
+    return read_days(spark, target, STACKED_SCHEMA)
 
 
 def append_day_to_stacked(spark: SparkSession, base_dir: str, start: str = DEFAULT_START,

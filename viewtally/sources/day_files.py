@@ -6,8 +6,8 @@ pass is spent inferring types and the schema cannot drift between files. The
 viewing day of a row comes from its file's name (``_metadata.file_name``);
 filters on it prune whole files before they are opened.
 
-Parsing follows Spark's JSON reader in permissive mode: a line that is not a
-record becomes a row of nulls. ``TotalDuration`` is read as text and kept only
+Parsing is lenient: a line that does not start with a whole JSON object becomes
+a row of nulls, text after the object is ignored, and blank lines are no rows. ``TotalDuration`` is read as text and kept only
 when it is an integer or a string of sign and digits, so "12" counts while
 1.5 and "n/a" become null. For the strict line checks with reasons, ingest
 the lines instead (``operators.ingest``).
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.days import DAY_FILE_PATTERN, day_key, days_in_range, log_date_of, month_range, resolve_range
-from ..functions.json_lines import INTEGER_TEXT_PATTERN, RECORD_SCHEMA
+from ..functions.json_lines import INTEGER_TEXT_PATTERN, JSON_OPTIONS, RECORD_SCHEMA, is_blank
 
 DAY_FILE_GLOB = "[0-9][0-9][0-9][0-9][0-9][0-9][0-9][0-9].json"
 
@@ -58,13 +58,16 @@ def _duration(text: Column, duration_type: str, on_bad: str) -> Column:
     return value
 
 
-def _flat(raw: DataFrame, duration_type: str = "bigint", on_bad_duration: str = "null") -> DataFrame:
-    src = F.col("_source")
+def _flat(raw: DataFrame, duration_type: str = "bigint", on_bad_duration: str = "null", mode: str = "PERMISSIVE",
+          keep_path: bool = False) -> DataFrame:
+    record = F.from_json("value", RECORD_SCHEMA, JSON_OPTIONS | {"mode": mode})
+    src = record.getField("_source")
     text = src.getField("TotalDuration")
-    return raw.select(
+    return raw.where(~is_blank(F.col("value"))).select(
+        *([F.col("_metadata.file_path").alias("file_path")] if keep_path else []),
         log_date_of(F.col("_metadata.file_name")).alias("log_date"),
         F.col("_metadata.file_name").alias("file_name"),
-        "_id",
+        record.getField("_id").alias("_id"),
         src.getField("Contract").alias("Contract"),
         src.getField("Mac").alias("Mac"),
         src.getField("AppName").alias("AppName"),
@@ -73,18 +76,19 @@ def _flat(raw: DataFrame, duration_type: str = "bigint", on_bad_duration: str =
 
 
 def read_day_files(spark: SparkSession, paths: Sequence[str], mode: str = "PERMISSIVE",
-                   duration_type: str = "bigint", on_bad_duration: str = "null") -> DataFrame:
+                   duration_type: str = "bigint", on_bad_duration: str = "null",
+                   keep_path: bool = False) -> DataFrame:
     """The flat log of the given day files, read in one scan.
 
     A path that does not exist fails the read, as a missing day should; see
     :func:`read_directory` to find or skip missing days instead. An empty file
     gives no rows. ``duration_type`` ('bigint' or 'double') and
     ``on_bad_duration`` ('null' or 'fail') decide how ``TotalDuration`` is read.
+    ``mode`` 'FAILFAST' fails on a broken line, and ``keep_path`` adds the file's path.
     """
     if not paths:
         raise ValueError("no day files to read")
-    raw = spark.read.schema(RECORD_SCHEMA).option("mode", mode).json(list(paths))
-    return _flat(raw, duration_type, on_bad_duration)
+    return _flat(spark.read.text(list(paths)), duration_type, on_bad_duration, mode, keep_path)
 
 
 def read_day(spark: SparkSession, directory: str, day: str, **options) -> DataFrame:
@@ -114,10 +118,9 @@ def read_directory(spark: SparkSession, directory: str, start: str, end: str,
     """
     s, e = resolve_range(start, end)
     raw = (
-        spark.read.schema(RECORD_SCHEMA)
-        .option("pathGlobFilter", DAY_FILE_GLOB)
+        spark.read.option("pathGlobFilter", DAY_FILE_GLOB)
         .option("recursiveFileLookup", "false")
-        .json(directory)
+        .text(directory)
     )
     name = F.col("_metadata.file_name")
     in_range = name.rlike(DAY_FILE_PATTERN) & log_date_of(name).between(F.lit(s), F.lit(e))
