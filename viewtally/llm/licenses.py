@@ -9,9 +9,11 @@ phrases for each licence, set into the usual forms of a licence statement.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import groupby
 
 import ahocorasick
 import numpy as np
@@ -164,9 +166,17 @@ def suppress(found: list[Detection]) -> list[Detection]:
     """Drop each detection that lies inside another of the same or a higher
     priority; of equal ones the first by label stays. In order of their starts."""
     kept: list[Detection] = []
-    for d in sorted(found, key=lambda d: (-d.priority, d.start - d.end, d.start, d.label)):
-        if not any(k.start <= d.start and d.end <= k.end for k in kept):
-            kept.append(d)
+    # of the priorities so far: starts in order, and the furthest end of a detection up to each
+    higher: list[tuple[list[int], list[int]]] = []
+    for _, same in groupby(sorted(found, key=lambda d: (-d.priority, d.start, -d.end, d.label)), lambda d: d.priority):
+        starts, ends = [], []
+        for d in same:
+            inside = bool(ends) and d.end <= ends[-1]
+            if not inside and not any((i := bisect_right(s, d.start)) and d.end <= e[i - 1] for s, e in higher):
+                kept.append(d)
+            starts.append(d.start)
+            ends.append(max(d.end, ends[-1] if ends else 0))
+        higher.append((starts, ends))
     return sorted(kept, key=lambda d: (d.start, d.end, d.label))
 
 

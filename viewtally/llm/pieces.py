@@ -36,7 +36,7 @@ class PieceEncoder:
         self._words: dict[str, bytes] = {}
 
     def _learn(self, pieces: list[str]) -> dict[str, bytes]:
-        split = [PATTERN.findall(p) for p in pieces]
+        split = [[p] if p[:1] == " " and p[1:].isalpha() else PATTERN.findall(p) for p in pieces]
         words = self._words
         new = [*{w for ws in split for w in ws if w not in words}]
         ids = dict(zip(new, self._encode_words(new), strict=True))
@@ -54,10 +54,11 @@ class PieceEncoder:
         ids = [*map(known.get, rest)]
         if None in ids:
             new = {p for p, i in zip(rest, ids, strict=True) if i is None}
-            if any(p.strip() != p or not p for p in new):  # longer white space, which the pattern may split elsewhere
+            if "" in new or [*map(str.strip, new)] != [*new]:  # longer white space, which the pattern may split elsewhere
                 first, *rest = _CUT.split(text)
-                new = {p for p in rest if p not in known}
+                ids = [*map(known.get, rest)]
+                new = {p for p, i in zip(rest, ids, strict=True) if i is None}
             found = {p[1:]: i for p, i in self._learn([f" {p}" for p in new]).items()}
-            ids = [known.get(p) or found[p] for p in rest]
+            ids = [i or found[p] for p, i in zip(rest, ids, strict=True)]
             known.update({p: i for p, i in found.items() if p and len(p) <= LONGEST and p.strip() == p})
         return b"".join([self._learn([first])[first], *ids] if first else ids)
