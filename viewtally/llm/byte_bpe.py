@@ -25,6 +25,9 @@ from .rows import free_names, read_table, text_of
 
 RANKS = "byte_bpe_50k.tiktoken"
 
+# Words that a worker remembers.
+KEPT_WORDS = 300_000
+
 _KEYS_A_BUCKET = 4
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -124,7 +127,7 @@ class ByteBpe:
         self._ids = np.fromiter(ranks.values(), "<u4", len(ranks))
         self._whole = PerfectHash([*ranks])
         self._tokens = {i: t for t, i in ranks.items()}
-        self._pieces = PieceEncoder(self._encode_words)
+        self._pieces = PieceEncoder(self._encode_words, kept_words=KEPT_WORDS, spare=True)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         data = [w.encode() for w in words]
