@@ -170,6 +170,20 @@ def test_leaks_with_other_numbers_and_names(spark, odd_docs, no_docs):
     assert decontamination.drop_leaks(no_docs, items).count() == 0
 
 
+def _leaked(spark, item, *texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    return {r.doc_id: r.changed for r in decontamination.leaks(docs, items).collect()}
+
+
+def test_leaks_behind_sentences_of_the_same_form(spark):
+    # Made-up question.
+    item = ("Last week Tom lent his red bike to a friend, and the friend gave the old bike of Kim "
+            "to Ben before he brought the red bike back to Tom again.")
+    before = "Last week Sam lent his red bike to a friend, and the friend gave the old bike of Lea to Jim. "
+    assert _leaked(spark, item, before + item, before * 3 + item + " " + before, before) == {0: 0, 1: 0}
+
+
 def test_every_text_operator_takes_odd_rows(odd_docs, no_docs):
     for docs in (odd_docs, no_docs):
         for out in (

@@ -8,7 +8,7 @@ question stands for the same one wherever it occurs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import write_once
@@ -66,7 +66,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_share
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. Returns the
     document's id and ROW_KEY, the item_id, ``share`` (of the item's windows
     found), ``agreement`` (share of slot occurrences that fit the most frequent
-    value of their slot; 1 without slots) and ``changed`` (slots with another
+    value of their slot, where a copy fits best; 1 without slots) and ``changed`` (slots with another
     value than the item's). Both shares are at least ``min_share``. Null and
     wordless texts match nothing; repeated rows count once.
     """
@@ -79,16 +79,15 @@ def leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_share
     said = _windows(docs.select("doc_id", *row_key("doc_id", "text"), text_of("text").alias("said")), F.col("said"), window)
     sought = asked.select("item_id", *item, "asked_at", "hash")
     pair = ("doc_id", *ROW_KEY, "item_id", *item)
-    # a question's window is looked for once in a document: at its first place
-    met = said.drop("said").join(if_few(sought, broadcast_windows), "hash").groupBy(*pair, "asked_at").agg(F.min("at").alias("at"))
-    spots = met.groupBy(*pair).agg(F.collect_list(F.struct("asked_at", "at")).alias("spots"))
+    met = said.drop("said").join(if_few(sought, broadcast_windows), "hash").select(*pair, "asked_at").distinct()
     near = write_once(
-        spots.join(if_few(sizes, broadcast_windows), list(item))
-        .withColumn("share", F.size("spots") / F.col("windows"))
+        met.groupBy(*pair).agg(F.count(F.lit(1)).alias("met"))
+        .join(if_few(sizes, broadcast_windows), list(item))
+        .withColumn("share", F.col("met") / F.col("windows"))
         .where(F.col("share") >= min_share),
         "leak-candidates",
     )
-    agreed = _agreement(near, docs, questions, item, window)
+    agreed = _agreement(near, docs, questions, asked, item, window)
     return (
         near.join(agreed, [*ROW_KEY, *item], "left")
         .select("doc_id", *ROW_KEY, "item_id", "share", F.coalesce("agreement", F.lit(1.0)).alias("agreement"),
@@ -97,27 +96,45 @@ def leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_share
     )
 
 
-def _agreement(near: DataFrame, docs: DataFrame, questions: DataFrame, item: tuple[str, str], window: int) -> DataFrame:
-    """Per candidate pair with slots: do equal slots of the question have equal values in the document?"""
-    slotted = questions.select(*item, _words(_marked(F.col("question"))).alias("asked")).where(
-        F.exists("asked", lambda w: w >= _NAME)
+def _agreement(near: DataFrame, docs: DataFrame, questions: DataFrame, asked: DataFrame, item: tuple[str, str], window: int) -> DataFrame:
+    """Per candidate pair with slots: do equal slots of the question have equal values in the document?
+
+    A window can stand at many places of a document. An offset between document
+    and question is where a copy may stand; there, each window counts at its
+    place nearest to that offset. The offset that agrees best decides.
+    """
+    slotted = questions.select(*item, _words(_marked(F.col("question"))).alias("words")).where(
+        F.exists("words", lambda w: w >= _NAME)
     )
-    wanted = near.join(slotted, list(item)).select(*ROW_KEY, *item, "spots", "asked")
+    windows = asked.join(slotted, list(item)).select(*item, "asked_at", "hash", F.slice("words", F.col("asked_at") + 1, window).alias("asked"))
+    windows = windows.where(F.exists("asked", lambda w: w >= _NAME))
     texts = docs.select(*row_key("doc_id", "text"), text_of("text").alias("said"))
-    sought = write_once(wanted.select(*ROW_KEY).distinct(), "leak-texts")
-    texts = texts.join(if_few(sought), list(ROW_KEY), "left_semi").dropDuplicates(list(ROW_KEY))
-    texts = texts.select(*ROW_KEY, F.explode(F.array(_words(_marked(F.col("said"))))).alias("words"))
-    both = wanted.join(texts, list(ROW_KEY))
-    spot = both.select(*ROW_KEY, *item, "asked", "words", F.explode("spots").alias("spot"))
-    slots = spot.select(*ROW_KEY, *item, F.explode(F.arrays_zip(
-        F.slice("asked", F.col("spot.asked_at") + 1, window).alias("asked"),
-        F.slice("words", F.col("spot.at") + 1, window).alias("said"))).alias("slot"))
-    pairs = slots.where(F.col("slot.asked") >= _NAME).groupBy(*ROW_KEY, *item, "slot.asked", "slot.said").count()
-    best = pairs.groupBy(*ROW_KEY, *item, "asked").agg(
-        F.max(F.struct("count", "said")).alias("best"), F.sum("count").alias("n"))
-    return best.groupBy(*ROW_KEY, *item).agg(
+    sought = write_once(near.select(*ROW_KEY).distinct(), "leak-texts")
+    texts = write_once(texts.join(if_few(sought), list(ROW_KEY), "left_semi").dropDuplicates(list(ROW_KEY)), "leak-said")
+    words = texts.select(*ROW_KEY, F.explode(F.array(_words(_marked(F.col("said"))))).alias("words"))
+    pair = (*ROW_KEY, *item)
+    wanted = near.select(*pair).join(windows, list(item))
+    places = _windows(texts, F.col("said"), window).drop("said").join(wanted, [*ROW_KEY, "hash"])
+    places = write_once(places.select(*pair, "asked_at", "asked", (F.col("at") - F.col("asked_at")).alias("offset")).distinct(), "leak-places")
+
+    # each window at each offset, with its nearest places before and after
+    grid = places.select(*pair, "offset").distinct().join(places.select(*pair, "asked_at", "asked").distinct(), list(pair))
+    here = places.select(*pair, "asked_at", "offset", F.col("offset").alias("own"))
+    order = Window.partitionBy(*pair, "asked_at").orderBy("offset")
+    before = F.last("own", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    after = F.last("own", ignorenulls=True).over(order.orderBy(F.desc("offset")).rowsBetween(Window.unboundedPreceding, 0))
+    spots = grid.join(here, [*pair, "asked_at", "offset"], "left").select("*", before.alias("before"), after.alias("after"))
+    nearer = F.when(F.col("offset") - F.col("before") <= F.col("after") - F.col("offset"), F.col("before"))
+    spots = spots.select(*pair, "offset", "asked_at", "asked", F.coalesce(nearer, "after", "before").alias("place"))
+    slots = spots.join(words, list(ROW_KEY)).select(*pair, "offset", F.explode(F.arrays_zip(
+        "asked", F.slice("words", F.col("place") + F.col("asked_at") + 1, window).alias("said"))).alias("slot"))
+    pairs = slots.where(F.col("slot.asked") >= _NAME).groupBy(*pair, "offset", "slot.asked", "slot.said").count()
+    best = pairs.groupBy(*pair, "offset", "asked").agg(F.max(F.struct("count", "said")).alias("best"), F.sum("count").alias("n"))
+    fits = best.groupBy(*pair, "offset").agg(
         (F.sum("best.count") / F.sum("n")).alias("agreement"),
-        F.count_if(F.col("best.said") != F.col("asked")).alias("changed"))
+        (-F.count_if(F.col("best.said") != F.col("asked"))).alias("kept"))
+    return fits.groupBy(*pair).agg(F.max(F.struct("agreement", "kept")).alias("fit")).select(
+        *pair, "fit.agreement", (-F.col("fit.kept")).alias("changed"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
