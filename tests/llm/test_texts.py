@@ -184,6 +184,13 @@ def test_leaks_behind_sentences_of_the_same_form(spark):
     assert _leaked(spark, item, before + item, before * 3 + item + " " + before, before) == {0: 0, 1: 0}
 
 
+def test_leaks_in_other_case_and_white_space(spark):
+    # Made-up question.
+    item = "On Monday morning Tom walks 5 km to the old school where he meets Anna and they read two books again."
+    assert _leaked(spark, item, item.lower(), item.upper(), item.replace(" Tom", "\nTom").replace(" Anna", "\n Anna").replace("5 km", "5\nkm"),
+                   item.lower().replace("5 km", "7 km")) == {0: 0, 1: 0, 2: 0, 3: 1}
+
+
 def test_every_text_operator_takes_odd_rows(odd_docs, no_docs):
     for docs in (odd_docs, no_docs):
         for out in (

@@ -32,7 +32,7 @@ def _marked(text: Column) -> Column:
     """Lower-case text with a mark before each slot's value."""
     text = F.lower(F.regexp_replace(text, _NAMES, f"{_NAME}$0"))
     text = F.regexp_replace(text, "[0-9]+", f"{_NUMBER}$0")
-    return F.regexp_replace(text, f"({_NUMBER}[0-9]+) ?({_UNITS})(?![\\p{{L}}\\p{{N}}])", f"$1 {_UNIT}$2")
+    return F.regexp_replace(text, f"({_NUMBER}[0-9]+)\\s*({_UNITS})(?![\\p{{L}}\\p{{N}}])", f"$1 {_UNIT}$2")
 
 
 def _words(marked: Column) -> Column:
@@ -44,19 +44,41 @@ def _template(marked: Column) -> Column:
     return F.regexp_replace(marked, f"([{_NAME}-{_UNIT}])[\\p{{L}}\\p{{N}}]+", "$1")
 
 
+def _numeric(marked: Column) -> Column:
+    """The template with names as plain words, which is the same in any case."""
+    return F.translate(F.regexp_replace(marked, f"([{_NUMBER}-{_UNIT}])[\\p{{L}}\\p{{N}}]+", "$1"), _NAME, "")
+
+
+def _plain(word: Column) -> Column:
+    """A word without its mark."""
+    return F.translate(word, _NAME + _NUMBER + _UNIT, "")
+
+
+def _hashed(words: Column, window: int) -> Column:
+    """The hash of each window; a shorter text is one window."""
+    last = F.greatest(F.size(words) - window, F.lit(0))
+    return F.transform(words, lambda word, i: F.when(i <= last, F.xxhash64(word, *[F.get(words, i + k) for k in range(1, window)])))
+
+
 def _windows(frame: DataFrame, text: Column, window: int) -> DataFrame:
-    """A row for each window of the template: its start and hash, beside the
-    frame's columns. A shorter text is one window; one without words has none."""
+    """Rows for each window of the text: its start and hash, beside the frame's
+    columns. A window with names has two rows: with slots and with plain words
+    for them, so that a copy in other case is found too. A text without words has none."""
     columns = frame.columns
     # exploding an array of one keeps Spark from splitting the text anew for each word
-    words = frame.select("*", F.explode(F.array(_words(_template(_marked(text))))).alias("words"))
-    last = F.greatest(F.size("words") - window, F.lit(0))
-
-    def hashed(word: Column, i: Column) -> Column:
-        return F.when(i <= last, F.xxhash64(word, *[F.get("words", i + k) for k in range(1, window)]))
-
-    hashes = words.select(*columns, F.transform("words", hashed).alias("hashes"))
-    return hashes.select(*columns, F.posexplode("hashes").alias("at", "hash")).where("hash IS NOT NULL")
+    marked = frame.select(*columns, F.explode(F.array(_marked(text))).alias("marked"))
+    words = marked.select(*columns, F.explode(F.array(F.struct(
+        _words(_template(F.col("marked"))).alias("slots"),
+        F.when(F.contains("marked", F.lit(_NAME)), _words(_numeric(F.col("marked")))).alias("names"),
+    ))).alias("words"))
+    hashes = words.select(*columns, F.explode(F.array(F.struct(
+        _hashed(F.col("words.slots"), window).alias("slots"), _hashed(F.col("words.names"), window).alias("names"),
+    ))).alias("hashes"))
+    named = F.zip_with("hashes.names", "hashes.slots", lambda n, s: F.when(n != s, n))
+    both = hashes.select(*columns, F.size("hashes.slots").alias("n_words"),
+                         F.posexplode(F.concat("hashes.slots", F.coalesce(named, F.array().cast("array<bigint>")))).alias("at", "hash"))
+    at = F.when(F.col("at") < F.col("n_words"), F.col("at")).otherwise(F.col("at") - F.col("n_words"))
+    return both.where("hash IS NOT NULL").select(*columns, at.alias("at"), "hash")
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_share: float = MIN_SHARE,
@@ -75,7 +97,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_share
         "item_id", *[c.alias(n) for c, n in zip(row_key("item_id", "text"), item, strict=True)], text_of("text").alias("question")
     ).dropDuplicates(item)
     asked = write_once(_windows(questions, F.col("question"), window).drop("question").withColumnRenamed("at", "asked_at"), "questions")
-    sizes = asked.groupBy(*item).agg(F.count(F.lit(1)).alias("windows"))
+    sizes = asked.groupBy(*item).agg(F.count_distinct("asked_at").alias("windows"))
     said = _windows(docs.select("doc_id", *row_key("doc_id", "text"), text_of("text").alias("said")), F.col("said"), window)
     sought = asked.select("item_id", *item, "asked_at", "hash")
     pair = ("doc_id", *ROW_KEY, "item_id", *item)
@@ -128,11 +150,12 @@ def _agreement(near: DataFrame, docs: DataFrame, questions: DataFrame, asked: Da
     spots = spots.select(*pair, "offset", "asked_at", "asked", F.coalesce(nearer, "after", "before").alias("place"))
     slots = spots.join(words, list(ROW_KEY)).select(*pair, "offset", F.explode(F.arrays_zip(
         "asked", F.slice("words", F.col("place") + F.col("asked_at") + 1, window).alias("said"))).alias("slot"))
-    pairs = slots.where(F.col("slot.asked") >= _NAME).groupBy(*pair, "offset", "slot.asked", "slot.said").count()
+    slots = slots.where(F.col("slot.asked") >= _NAME).select(*pair, "offset", "slot.asked", _plain(F.col("slot.said")).alias("said"))
+    pairs = slots.groupBy(*pair, "offset", "asked", "said").count()
     best = pairs.groupBy(*pair, "offset", "asked").agg(F.max(F.struct("count", "said")).alias("best"), F.sum("count").alias("n"))
     fits = best.groupBy(*pair, "offset").agg(
         (F.sum("best.count") / F.sum("n")).alias("agreement"),
-        (-F.count_if(F.col("best.said") != F.col("asked"))).alias("kept"))
+        (-F.count_if(F.col("best.said") != _plain(F.col("asked")))).alias("kept"))
     return fits.groupBy(*pair).agg(F.max(F.struct("agreement", "kept")).alias("fit")).select(
         *pair, "fit.agreement", (-F.col("fit.kept")).alias("changed"))
 
