@@ -191,6 +191,13 @@ def test_leaks_in_other_case_and_white_space(spark):
                    item.lower().replace("5 km", "7 km")) == {0: 0, 1: 0, 2: 0, 3: 1}
 
 
+def test_leaks_with_names_that_begin_sentences_and_whole_numbers(spark):
+    # Made-up questions.
+    item = "Tom has 5 red apples in his bag. Tom gives Anna 3 of them. Tom then buys 1,200 more for 3.50 dollars. How many apples does Tom have?"
+    other = item.replace("Tom", "Ben").replace("Anna", "Lea").replace("1,200", "90").replace("3.50", "12")
+    assert _leaked(spark, item, other) == {0: 4}
+
+
 def test_every_text_operator_takes_odd_rows(odd_docs, no_docs):
     for docs in (odd_docs, no_docs):
         for out in (

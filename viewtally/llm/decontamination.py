@@ -20,19 +20,49 @@ MIN_SHARE = 0.8
 # Question windows are broadcast up to this number, about 100 MB.
 BROADCAST_WINDOWS = 1_000_000
 
-# Private characters mark the slots: names, numbers and units.
-_NAME, _NUMBER, _UNIT = "", "", ""
-# A capitalised word that doesn't start a sentence or line.
-_NAMES = r"\p{Lu}(?<=[\p{L}\p{N},;:] .)\p{Ll}+"
+# Private characters mark the slots: names, numbers and units. A fourth one stands for the separators in a number.
+_NAME, _NUMBER, _UNIT, _POINT = "\ue000", "\ue001", "\ue002", "\ue003"
+
+# Words that are no names though they begin sentences.
+_COMMON = """
+a about after all also although an and another any are as assume at based because before both but by calculate can compute
+consider could determine did do does during each either estimate evaluate every explain find first five for four from give
+given had has have he her here his how i if in is it its last let list many more most my name next no not now of on once one
+only or other our out over she should since so some solve suppose ten than that the their then there these they this those
+three to today tomorrow two under until up was we were what when where whether which while who whom whose why will with would
+yesterday you your
+aber alle als am auf aus bei das dass dem den der des die dies diese dieser durch ein eine einem einen einer er es gib ihr im
+in ist jede jeder man mit nach nun sie sind so um und von vor wann warum was welche welcher welches wenn wer wie wir wo zu zum
+apres au aux avec ce ces cette chaque combien comment dans de des donc du elle elles en est et il ils je la le les leur lorsque
+mais nous on ou par pour pourquoi quand que quel quelle quelles quels qui sa sans ses si son sur un une vous
+al como con cual cuando cuanto de del desde donde el ella ellos en entre es esta este hay las lo los para pero por porque que
+quien se si sin sobre su sus un una y
+""".split()
+
+
+def _any_capitalised(words: list[str]) -> str:
+    """A pattern of the words with a capital first letter, by letter."""
+    by_letter: dict[str, list[str]] = {}
+    for word in sorted(set(words)):
+        by_letter.setdefault(word[0].upper(), []).append(word[1:])
+    return "|".join(f"{first}(?:{'|'.join(rest)})" for first, rest in by_letter.items())
+
+
+# A capitalised word that isn't common, wherever it stands.
+_NAMES = rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])(?!(?:{_any_capitalised(_COMMON)})(?!\p{{L}}))\p{{Lu}}\p{{Ll}}+"
+# Separators within a number. Lists of numbers are one slot too, with spaces or without.
+_IN_NUMBER = r"(?<=[0-9])(?:\.|,\s*)(?=[0-9])"
 _UNITS = r"kilometers|kilograms|minutes|seconds|dollars|percent|meters|euros|grams|hours|miles|days|km|kg|cm|mm|ml|mph|lb|m|g|l|h|s"
-_SEPARATORS = f"[^\\p{{L}}\\p{{N}}{_NAME}-{_UNIT}]+"
+_VALUE = f"[\\p{{L}}\\p{{N}}{_POINT}]+"
+_SEPARATORS = f"[^\\p{{L}}\\p{{N}}{_NAME}-{_POINT}]+"
 
 
 def _marked(text: Column) -> Column:
     """Lower-case text with a mark before each slot's value."""
     text = F.lower(F.regexp_replace(text, _NAMES, f"{_NAME}$0"))
-    text = F.regexp_replace(text, "[0-9]+", f"{_NUMBER}$0")
-    return F.regexp_replace(text, f"({_NUMBER}[0-9]+)\\s*({_UNITS})(?![\\p{{L}}\\p{{N}}])", f"$1 {_UNIT}$2")
+    text = F.regexp_replace(text, _IN_NUMBER, _POINT)
+    text = F.regexp_replace(text, f"[0-9][0-9{_POINT}]*", f"{_NUMBER}$0")
+    return F.regexp_replace(text, f"({_NUMBER}[0-9{_POINT}]+)\\s*({_UNITS})(?![\\p{{L}}\\p{{N}}])", f"$1 {_UNIT}$2")
 
 
 def _words(marked: Column) -> Column:
@@ -41,12 +71,12 @@ def _words(marked: Column) -> Column:
 
 def _template(marked: Column) -> Column:
     """The text with bare marks in place of the slots."""
-    return F.regexp_replace(marked, f"([{_NAME}-{_UNIT}])[\\p{{L}}\\p{{N}}]+", "$1")
+    return F.regexp_replace(marked, f"([{_NAME}-{_UNIT}]){_VALUE}", "$1")
 
 
 def _numeric(marked: Column) -> Column:
     """The template with names as plain words, which is the same in any case."""
-    return F.translate(F.regexp_replace(marked, f"([{_NUMBER}-{_UNIT}])[\\p{{L}}\\p{{N}}]+", "$1"), _NAME, "")
+    return F.translate(F.regexp_replace(marked, f"([{_NUMBER}-{_UNIT}]){_VALUE}", "$1"), _NAME, "")
 
 
 def _plain(word: Column) -> Column:
