@@ -198,6 +198,14 @@ def test_leaks_with_names_that_begin_sentences_and_whole_numbers(spark):
     assert _leaked(spark, item, other) == {0: 4}
 
 
+def test_leaks_of_short_items_within_texts(spark):
+    texts = ["We asked them: who wrote Don Quixote? Nobody knew the answer.", "Question: What is the capital of France? It is Paris.",
+             "We asked them: who wrote Moby Dick? Nobody knew.", "Who wrote Don Quixote?"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Who wrote Don Quixote?"), (2, "What is the capital of France?")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.leaks(docs, items).collect()} == {(0, 1), (1, 2), (3, 1)}
+
+
 def test_every_text_operator_takes_odd_rows(odd_docs, no_docs):
     for docs in (odd_docs, no_docs):
         for out in (

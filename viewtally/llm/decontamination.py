@@ -90,24 +90,40 @@ def _hashed(words: Column, window: int) -> Column:
     return F.transform(words, lambda word, i: F.when(i <= last, F.xxhash64(word, *[F.get(words, i + k) for k in range(1, window)])))
 
 
-def _windows(frame: DataFrame, text: Column, window: int) -> DataFrame:
+def _literal(words: Column, length: int, whole: bool) -> Column:
+    """The hash of each run of ``length`` words; if ``whole``, only of texts of that length."""
+    def hashed(word: Column, i: Column) -> Column:
+        fits = (i == 0) & (F.size(words) == length) if whole else i + length <= F.size(words)
+        return F.when(fits, F.xxhash64(word, *[F.get(words, i + k) for k in range(1, length)]))
+
+    return F.transform(words, hashed)
+
+
+def _windows(frame: DataFrame, text: Column, window: int, short: list[int], whole: bool = False) -> DataFrame:
     """Rows for each window of the text: its start and hash, beside the frame's
     columns. A window with names has two rows: with slots and with plain words
-    for them, so that a copy in other case is found too. A text without words has none."""
+    for them, so that a copy in other case is found too. A text without words has none.
+
+    Items shorter than a window have the lengths in ``short``. Too little of them
+    is left beside the slots, so that within a text they are looked for word by word."""
     columns = frame.columns
     # exploding an array of one keeps Spark from splitting the text anew for each word
     marked = frame.select(*columns, F.explode(F.array(_marked(text))).alias("marked"))
     words = marked.select(*columns, F.explode(F.array(F.struct(
         _words(_template(F.col("marked"))).alias("slots"),
         F.when(F.contains("marked", F.lit(_NAME)), _words(_numeric(F.col("marked")))).alias("names"),
+        *([_words(_plain(F.col("marked"))).alias("plain")] if short else []),
     ))).alias("words"))
     hashes = words.select(*columns, F.explode(F.array(F.struct(
         _hashed(F.col("words.slots"), window).alias("slots"), _hashed(F.col("words.names"), window).alias("names"),
+        *[_literal(F.col("words.plain"), n, whole).alias(f"plain_{n}") for n in short],
     ))).alias("hashes"))
     named = F.zip_with("hashes.names", "hashes.slots", lambda n, s: F.when(n != s, n))
-    both = hashes.select(*columns, F.size("hashes.slots").alias("n_words"),
-                         F.posexplode(F.concat("hashes.slots", F.coalesce(named, F.array().cast("array<bigint>")))).alias("at", "hash"))
-    at = F.when(F.col("at") < F.col("n_words"), F.col("at")).otherwise(F.col("at") - F.col("n_words"))
+    named = F.coalesce(named, F.array().cast("array<bigint>"))
+    # all lists but the empty ones have an entry for each word
+    size = F.greatest(F.size("hashes.slots"), F.lit(1)).alias("n_words")
+    both = hashes.select(*columns, size, F.posexplode(F.concat("hashes.slots", named, *[f"hashes.plain_{n}" for n in short])).alias("at", "hash"))
+    at = F.pmod("at", "n_words")
     return both.where("hash IS NOT NULL").select(*columns, at.alias("at"), "hash")
 
 
@@ -118,17 +134,20 @@ def leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_share
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. Returns the
     document's id and ROW_KEY, the item_id, ``share`` (of the item's windows
     found), ``agreement`` (share of slot occurrences that fit the most frequent
-    value of their slot, where a copy fits best; 1 without slots) and ``changed`` (slots with another
-    value than the item's). Both shares are at least ``min_share``. Null and
-    wordless texts match nothing; repeated rows count once.
+    value of their slot, where a copy fits best; 1 without slots) and
+    ``changed`` (slots with another value than the item's). Both shares are at
+    least ``min_share``. Null and wordless texts match nothing; repeated rows
+    count once.
     """
     item = ("item_key", "item_digest")
     questions = benchmark.select(
         "item_id", *[c.alias(n) for c, n in zip(row_key("item_id", "text"), item, strict=True)], text_of("text").alias("question")
     ).dropDuplicates(item)
-    asked = write_once(_windows(questions, F.col("question"), window).drop("question").withColumnRenamed("at", "asked_at"), "questions")
+    n_words = questions.select(F.size(_words(_marked(F.col("question")))).alias("n")).where(F.col("n").between(1, window - 1))
+    short = sorted(r.n for r in n_words.distinct().collect())
+    asked = write_once(_windows(questions, F.col("question"), window, short, whole=True).drop("question").withColumnRenamed("at", "asked_at"), "questions")
     sizes = asked.groupBy(*item).agg(F.count_distinct("asked_at").alias("windows"))
-    said = _windows(docs.select("doc_id", *row_key("doc_id", "text"), text_of("text").alias("said")), F.col("said"), window)
+    said = _windows(docs.select("doc_id", *row_key("doc_id", "text"), text_of("text").alias("said")), F.col("said"), window, short)
     sought = asked.select("item_id", *item, "asked_at", "hash")
     pair = ("doc_id", *ROW_KEY, "item_id", *item)
     met = said.drop("said").join(if_few(sought, broadcast_windows), "hash").select(*pair, "asked_at").distinct()
@@ -139,7 +158,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_share
         .where(F.col("share") >= min_share),
         "leak-candidates",
     )
-    agreed = _agreement(near, docs, questions, asked, item, window)
+    agreed = _agreement(near, docs, questions, asked, item, window, short)
     return (
         near.join(agreed, [*ROW_KEY, *item], "left")
         .select("doc_id", *ROW_KEY, "item_id", "share", F.coalesce("agreement", F.lit(1.0)).alias("agreement"),
@@ -148,7 +167,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_share
     )
 
 
-def _agreement(near: DataFrame, docs: DataFrame, questions: DataFrame, asked: DataFrame, item: tuple[str, str], window: int) -> DataFrame:
+def _agreement(near: DataFrame, docs: DataFrame, questions: DataFrame, asked: DataFrame, item: tuple[str, str], window: int,
+               short: list[int]) -> DataFrame:
     """Per candidate pair with slots: do equal slots of the question have equal values in the document?
 
     A window can stand at many places of a document. An offset between document
@@ -166,7 +186,7 @@ def _agreement(near: DataFrame, docs: DataFrame, questions: DataFrame, asked: Da
     words = texts.select(*ROW_KEY, F.explode(F.array(_words(_marked(F.col("said"))))).alias("words"))
     pair = (*ROW_KEY, *item)
     wanted = near.select(*pair).join(windows, list(item))
-    places = _windows(texts, F.col("said"), window).drop("said").join(wanted, [*ROW_KEY, "hash"])
+    places = _windows(texts, F.col("said"), window, short).drop("said").join(wanted, [*ROW_KEY, "hash"])
     places = write_once(places.select(*pair, "asked_at", "asked", (F.col("at") - F.col("asked_at")).alias("offset")).distinct(), "leak-places")
 
     # each window at each offset, with its nearest places before and after
