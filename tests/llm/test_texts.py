@@ -81,6 +81,23 @@ def test_languages_of_held_out_documents(spark, sf01, odd_docs, no_docs):
     assert language.drop_unknown(no_docs).count() == 0
 
 
+def test_texts_in_known_languages_fit_at_any_length(spark, sf01):
+    texts, held = {}, []
+    rows = spark.read.parquet(os.path.join(sf01, "documents.parquet")).where("lang IS NOT NULL AND text IS NOT NULL")
+    for r in rows.withColumn("held_out", language.held_out()).collect():
+        if r.held_out:
+            held.append(r.text)
+        else:
+            texts.setdefault(r.lang, []).append(r.text)
+    model = language.train(texts)
+    # Made-up texts; the token is no real one.
+    token = 'token = "2abc3ff2ca8fb1e4c565a0eb63815530a948bdde" From reha reenti oution thti.'
+    held = [t for t in held if re.search(r"[^\W\d_]", t)]
+    assert language.identify(model, [*held, "Yes.", "HELLO WORLD", token, "THE CAT SAT ON THE MAT AND LOOKED AT THE DOG. " * 9]).fits.all()
+    others = ["Привет, как дела? Это длинный текст.", "To jest zdanie po polsku, którego nie ma w danych i które jest długie", "wzclq zgtkdnf bsgvxq " * 9, "12", None]
+    assert not language.identify(model, others).fits.any()
+
+
 def test_long_texts_cost_the_same_in_parts(monkeypatch):
     model = language.train({"a": ["the cat sat on the mat " * 50], "b": ["der hund und die katze " * 50]})
     whole = language.code_lengths(model, [b"the cat und die mat " * 200])

@@ -26,10 +26,15 @@ UNKNOWN = "und"
 # Training text per language; labelled rows beyond it are sampled by a hash of their text.
 SAMPLE_BYTES = 1_000_000
 
-# A text that costs more bits a byte than this is in none of the languages.
+# A text that costs more bits a byte than this may be in none of the languages. Then its words decide.
 MAX_BITS = 6.5
 
+# Words are in none of the languages if they take so many bits more than characters drawn at random.
+MAX_EXCESS = 64
+
 _LETTER = re.compile(r"[^\W\d_]")
+# Words without digits, as keys and codes belong to no language.
+_WORD = re.compile(r"\b[^\W\d_]+\b")
 _END = 0xFF  # never part of UTF-8
 _BLOCK = 1 << 18
 
@@ -156,11 +161,12 @@ def code_lengths(model: Model, texts: list[bytes]) -> np.ndarray:
 
 
 def identify(model: Model, texts: list[str | None]) -> pd.DataFrame:
-    """``lang``, ``score`` (the language's share of the probability) and
-    ``bits`` a byte. Texts that are null or have no letter are unknown."""
+    """``lang``, ``score`` (the language's share of the probability), ``bits`` a
+    byte, and whether the text ``fits`` a language or is too short to tell.
+    Texts that are null or have no letter are unknown."""
     told = [bool(model.languages and t and _LETTER.search(t)) for t in texts]
     data = [t.encode() for t, ok in zip(texts, told, strict=True) if ok]
-    out = pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": 0.0, "bits": 0.0})
+    out = pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": 0.0, "bits": 0.0, "fits": False})
     if data:
         bits = code_lengths(model, data)
         best = bits.argmin(1)
@@ -168,9 +174,21 @@ def identify(model: Model, texts: list[str | None]) -> pd.DataFrame:
         out.loc[told, "lang"] = np.array(model.languages, object)[best]
         out.loc[told, "score"] = 1 / np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(1)
         out.loc[told, "bits"] = least / [len(x) for x in data]
+        out.loc[told, "fits"] = True
+        costly = np.flatnonzero(out["bits"] > MAX_BITS)
+        out.loc[costly, "fits"] = excess(model, [texts[i] for i in costly]) <= MAX_EXCESS
     return out
 
 
+def excess(model: Model, texts: list[str]) -> np.ndarray:
+    """Bits that the words of each text, in lower case, take in the best language
+    beyond those of a model without language: any of the 95 printable characters
+    of ASCII, or any byte of other letters. It grows with the length of a text in no language."""
+    words = [" ".join(_WORD.findall(t)).lower().encode() for t in texts]
+    free = [np.where(np.frombuffer(w, "u1") < 128, np.log2(95), 8.0).sum() for w in words]
+    return code_lengths(model, words).min(1) - free
+
+
 def fit(labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> Model:
     """Train on a frame of ``lang`` and ``text``; rows with a null in either are
     left out. A language's texts are sampled down to about ``sample_bytes``."""
@@ -184,10 +202,10 @@ def fit(labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> Model:
 
 
 def language(spark: SparkSession, model: Model, text: Column) -> Column:
-    """A struct of ``lang``, ``score`` and ``bits`` for each text."""
+    """A struct of ``lang``, ``score``, ``bits`` and ``fits`` for each text."""
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double, bits double")
+    @F.pandas_udf("lang string, score double, bits double, fits boolean")
     def of(texts: pd.Series) -> pd.DataFrame:
         return identify(shared.value, texts.tolist())
 
@@ -199,12 +217,12 @@ def held_out(id_column: str = "doc_id") -> Column:
     return F.crc32(F.coalesce(F.col(id_column).cast("string"), F.lit(""))) % 5 == 0
 
 
-def drop_unknown(docs: DataFrame, max_bits: float = MAX_BITS) -> DataFrame:
+def drop_unknown(docs: DataFrame) -> DataFrame:
     """The documents in one of the languages that their own labels teach. Those
     go whose text is null, has no letter, or fits no language."""
     (found,) = free_names(docs, "language")
     told = language(docs.sparkSession, fit(docs.where(~held_out())), F.col("text"))
-    kept = docs.withColumn(found, told).where((F.col(found)["lang"] != UNKNOWN) & (F.col(found)["bits"] <= max_bits))
+    kept = docs.withColumn(found, told).where(F.col(found)["fits"])
     return kept.select(*[f"`{c}`" for c in docs.columns])
 
 
