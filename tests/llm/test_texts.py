@@ -152,6 +152,24 @@ def test_licence_detections():
     assert scanner.scan("a submit license")[1:] == ([], [])
 
 
+@pytest.mark.parametrize(("text", "labels"), [
+    ("Licensed under the GPL.", {"gpl"}),
+    ("It is released under the BSD license.", {"bsd"}),
+    ("You may use it under the LGPL.", {"lgpl"}),
+    ("Licensed under the Mozilla Public License", {"mpl"}),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike license", {"cc-by-sa"}),
+    ("licensed under Creative Commons Attribution", {"cc-by"}),
+    ("Use of this source code is governed by a BSD-style license", {"bsd"}),
+    ("Licensed under the GPL, version 3", {"gpl-3.0"}),
+    ("released under the Mozilla Public License 2.0", {"mpl-2.0"}),
+    ("licensed under a Creative Commons Attribution 4.0 International License", {"cc-by-4.0"}),
+    ("Released under the new BSD license", {"bsd-3-clause"}),
+    ("The server runs under Apache, published under the artistic direction of Python fans", set()),
+])
+def test_licence_families_without_a_version(text, labels):
+    assert {d.label for d in licenses.Scanner().scan(text)[2]} == labels
+
+
 def _greedy(word: bytes, first: set[bytes], later: set[bytes]) -> int:
     count, pieces = 0, first
     while word:

@@ -68,16 +68,58 @@ NAMES = [
     ("proprietary", r"(?:proprietary|commercial)", ""),
 ]
 
+# The same for families of licences, where no version is given.
+FAMILIES = [
+    ("apache", r"apache(?: software| public)?", "apache"),
+    ("gpl", r"(?:gnu )?gpl", "gpl"),
+    ("gpl", r"(?:gnu )?general public", "general public"),
+    ("lgpl", r"(?:gnu )?lgpl", "lgpl"),
+    ("lgpl", r"(?:gnu )?(?:lesser|library) general public", "general public"),
+    ("agpl", r"(?:gnu )?agpl", "agpl"),
+    ("agpl", r"(?:gnu )?affero general public", "affero"),
+    ("bsd", r"bsd(?: style| type)?", "bsd"),
+    ("mpl", r"mpl", "mpl"),
+    ("mpl", r"mozilla public", "mozilla"),
+    ("epl", r"epl", "epl"),
+    ("epl", r"eclipse public", "eclipse"),
+    ("cddl", r"cddl", "cddl"),
+    ("cddl", r"common development and distribution", "common development"),
+    ("cc", r"creative commons", "creative commons"),
+    ("cc-by", r"(?:creative commons attribution|cc by)", "c"),
+    ("cc-by-sa", r"(?:creative commons attribution share ?alike|cc by sa)", "c"),
+    ("cc-by-nc", r"(?:creative commons attribution non ?commercial|cc by nc)", "c"),
+    ("cc-by-nd", r"(?:creative commons attribution no ?deriv\w*|cc by nd)", "c"),
+    ("cc-by-nc-sa", r"(?:creative commons attribution non ?commercial share ?alike|cc by nc sa)", "c"),
+    ("cc-by-nc-nd", r"(?:creative commons attribution non ?commercial no ?deriv\w*|cc by nc nd)", "c"),
+    ("bsl", r"boost software", "boost"),
+    ("python", r"(?:python software foundation|psf)", "p"),
+    ("ofl", r"(?:sil )?(?:open font|ofl)", ""),
+    ("eupl", r"(?:european union public|eupl)", ""),
+]
+
+# Below all others, so that a rule with a version wins where both match.
+FAMILY_PRIORITY = 0
+
 # priority, form of a statement around a name, a word that the text must hold, confidence
 FORMS = [
     (5, r"spdx license identifier {name}", "spdx", 1.0),
-    (4, r"(?:is |are )?(?:dual )?licen[cs]ed under (?:the )?(?:terms of )?(?:the )?{name}(?: licen[cs]e)?(?: version \d(?: \d)?)?", "under", 0.95),
-    (4, r"(?:released|distributed|available|provided|published) under (?:the )?(?:terms of )?(?:the )?{name}(?: licen[cs]e)?", "under", 0.95),
-    (3, r"(?:subject to|governed by|in accordance with|terms of|conditions of) (?:the )?{name}(?: licen[cs]e)?", "", 0.85),
+    (4, r"(?:is |are )?(?:dual )?licen[cs]ed under (?:the )?(?:terms of )?(?:the |an? )?{name}(?: licen[cs]e)?(?: version \d(?: \d)?)?", "under", 0.95),
+    (4, r"(?:released|distributed|available|provided|published) under (?:the )?(?:terms of )?(?:the |an? )?{name}(?: licen[cs]e)?", "under", 0.95),
+    (3, r"(?:subject to|governed by|in accordance with|terms of|conditions of) (?:the |an? )?{name}(?: licen[cs]e)?", "", 0.85),
     (3, r"licen[cs]e {name}", "licen", 0.8),
     (2, r"{name} licen[cs]ed?(?: version \d(?: \d)?)?", "licen", 0.75),
 ]
 
+# Usual notices that name no version. Names that are also plain words need the word licence.
+NOTICES = [
+    *[(name, rf"under (?:the )?(?:gnu )?{name}", name) for name in ("gpl", "lgpl", "agpl", "mpl", "epl", "cddl")],
+    *[(name, rf"{name} licen[cs]e", name) for name in ("artistic", "python")],
+    ("bsl", r"boost licen[cs]e", "boost"),
+    ("apache", r"licensed to the apache software foundation asf under one or more contributor license agreements", "contributor"),
+    ("lgpl", r"under the terms of the gnu (?:lesser|library) general public license as published by the free software foundation", "foundation"),
+    ("agpl", r"under the terms of the gnu affero general public license as published by the free software foundation", "affero"),
+]
+
 # Sentences of the licences' own texts.
 TEXTS = [
     ("mit", r"permission is hereby granted free of charge to any person obtaining a copy", "permission"),
@@ -109,6 +151,12 @@ def rules() -> list[Rule]:
             text = rf"(?<![^ ]){form.format(name=f'(?:{name})')}(?![^ ])"
             keywords = {word, own if len(own) > 1 else ""} - {""}
             out.append(Rule(label, re.compile(text.encode()), frozenset(keywords), priority, confidence))
+        for label, name, own in FAMILIES:
+            text = rf"(?<![^ ]){form.format(name=f'(?:{name})')}(?![^ ])"
+            keywords = {word, own if len(own) > 1 else ""} - {""}
+            out.append(Rule(label, re.compile(text.encode()), frozenset(keywords), FAMILY_PRIORITY, confidence - 0.1))
+    for label, text, word in NOTICES:
+        out.append(Rule(label, re.compile(rf"(?<![^ ]){text}(?![^ ])".encode()), frozenset([word]), FAMILY_PRIORITY, 0.6))
     for label, text, word in TEXTS:
         out.append(Rule(label, re.compile(rf"(?<![^ ]){text}(?![^ ])".encode()), frozenset([word]), 6, 1.0))
     for phrase, label in BASE.items():
