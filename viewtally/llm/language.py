@@ -23,8 +23,9 @@ from .rows import free_names, read_table
 ORDER = 4
 UNKNOWN = "und"
 
-# Training text per language; labelled rows beyond it are sampled by a hash of their text.
+# Training text per language. Labelled texts are cut into pieces, and of different pieces beyond it some are drawn.
 SAMPLE_BYTES = 1_000_000
+PIECE = 2048
 
 # A text that costs more bits a byte than this may be in none of the languages. Then its words decide.
 MAX_BITS = 6.5
@@ -32,7 +33,6 @@ MAX_BITS = 6.5
 # Words are in none of the languages if they take so many bits more than characters drawn at random.
 MAX_EXCESS = 64
 
-_LETTER = re.compile(r"[^\W\d_]")
 # Words without digits, as keys and codes belong to no language.
 _WORD = re.compile(r"\b[^\W\d_]+\b")
 _END = 0xFF  # never part of UTF-8
@@ -163,18 +163,19 @@ def code_lengths(model: Model, texts: list[bytes]) -> np.ndarray:
 def identify(model: Model, texts: list[str | None]) -> pd.DataFrame:
     """``lang``, ``score`` (the language's share of the probability), ``bits`` a
     byte, and whether the text ``fits`` a language or is too short to tell.
-    Texts that are null or have no letter are unknown."""
-    told = [bool(model.languages and t and _LETTER.search(t)) for t in texts]
-    data = [t.encode() for t, ok in zip(texts, told, strict=True) if ok]
-    out = pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": 0.0, "bits": 0.0, "fits": False})
-    if data:
+    Texts that are null or have no letter are unknown. Equal code lengths go to
+    the first language in the order of their names. A model without languages
+    knows none, and any text with a letter fits."""
+    told = [any(map(str.isalpha, t or "")) for t in texts]
+    out = pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": 0.0, "bits": 0.0, "fits": told})
+    if model.languages and any(told):
+        data = [t.encode() for t, ok in zip(texts, told, strict=True) if ok]
         bits = code_lengths(model, data)
         best = bits.argmin(1)
         least = bits.min(1)
         out.loc[told, "lang"] = np.array(model.languages, object)[best]
         out.loc[told, "score"] = 1 / np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(1)
         out.loc[told, "bits"] = least / [len(x) for x in data]
-        out.loc[told, "fits"] = True
         costly = np.flatnonzero(out["bits"] > MAX_BITS)
         out.loc[costly, "fits"] = excess(model, [texts[i] for i in costly]) <= MAX_EXCESS
     return out
@@ -190,14 +191,21 @@ def excess(model: Model, texts: list[str]) -> np.ndarray:
 
 
 def fit(labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> Model:
-    """Train on a frame of ``lang`` and ``text``; rows with a null in either are
-    left out. A language's texts are sampled down to about ``sample_bytes``."""
-    rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = rows.groupBy("lang").agg(F.sum(F.octet_length("text").cast("double")).alias("bytes"))
-    share = (F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)) * F.col("bytes") < sample_bytes
+    """Train on a frame of ``lang`` and ``text``; rows with a null in either are left out.
+
+    Every language is learnt, however few, long or often repeated its texts
+    are: equal pieces count once, and of more than ``sample_bytes`` of different
+    ones about so many are drawn by their hashes. That much reaches the driver.
+    """
+    most = max(1, sample_bytes // PIECE)
+    pieces = F.regexp_extract_all("text", F.lit(rf"(?s).{{1,{PIECE}}}"), F.lit(0))
+    rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", F.explode(pieces).alias("piece"))
+    rows = rows.withColumn("draw", F.pmod(F.xxhash64("piece"), F.lit(1 << 30)) / (1 << 30))
+    different = rows.groupBy("lang").agg(F.approx_count_distinct("draw").alias("different"))
+    drawn = rows.join(F.broadcast(different), "lang").where(F.col("draw") * F.col("different") < 1.2 * most)
     texts: dict[str, list[str]] = {}
-    for r in rows.join(F.broadcast(sizes), "lang").where(share).select("lang", "text").toLocalIterator():
-        texts.setdefault(r.lang, []).append(r.text)
+    for r in drawn.select("lang", "piece").distinct().orderBy("lang", "piece").toLocalIterator():
+        texts.setdefault(r.lang, []).append(r.piece)
     return train(texts, sample_bytes=sample_bytes)
 
 
@@ -219,7 +227,8 @@ def held_out(id_column: str = "doc_id") -> Column:
 
 def drop_unknown(docs: DataFrame) -> DataFrame:
     """The documents in one of the languages that their own labels teach. Those
-    go whose text is null, has no letter, or fits no language."""
+    go whose text is null, has no letter, or fits no language. Without any label
+    there is nothing to fit, and all texts with a letter stay."""
     (found,) = free_names(docs, "language")
     told = language(docs.sparkSession, fit(docs.where(~held_out())), F.col("text"))
     kept = docs.withColumn(found, told).where(F.col(found)["fits"])
