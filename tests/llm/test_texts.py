@@ -233,6 +233,22 @@ def test_leaks_with_names_that_begin_sentences_and_whole_numbers(spark):
     assert _leaked(spark, item, other) == {0: 4}
 
 
+@pytest.mark.parametrize(("item", "other"), [
+    ("Der Hund schläft in dem Haus neben der Katze.", "Der Vogel schläft in dem Baum neben der Blume."),
+    ("Tom Fox met Ann Ray in Oslo.", "Sam Lee met Sam Lee in Rome."),
+    ("Große Hunde jagen gern kleine Katzen und alte Mäuse.", "Große Vögel jagen gern kleine Fliegen und alte Käfer."),
+    ("Then Ann saw Tom near Oslo and Ben near Rome.", "Then Lea saw Jim near Bonn and Kim near Bern."),
+])
+def test_sentences_of_the_same_form_are_no_leaks(spark, item, other):
+    assert _leaked(spark, item, other, f"Before it. {item} After it.") == {1: 0}
+
+
+def test_different_names_stay_different(spark):
+    # Made-up question; in the second text, both names became one.
+    item = "Tom has 5 apples and Ann has 3 apples. Then Tom gives Ann 2 apples, so how many apples do Tom and Ann have now?"
+    assert _leaked(spark, item, item.replace("Tom", "Ben").replace("Ann", "Lea"), item.replace("Tom", "Ben").replace("Ann", "Ben")) == {0: 2}
+
+
 def test_leaks_of_short_items_within_texts(spark):
     texts = ["We asked them: who wrote Don Quixote? Nobody knew the answer.", "Question: What is the capital of France? It is Paris.",
              "We asked them: who wrote Moby Dick? Nobody knew.", "Who wrote Don Quixote?"]

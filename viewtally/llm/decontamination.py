@@ -3,7 +3,9 @@
 Numbers, units and names become slots: placeholders in the template that the
 windows are hashed from. A document leaks a question if it holds most windows
 of the question's template, and if the slots agree: one name or number of the
-question stands for the same one wherever it occurs.
+question stands for the same one wherever it occurs, and different names for
+different ones. A changed name that occurs once proves nothing; it counts as a
+word that the document doesn't have.
 """
 
 from __future__ import annotations
@@ -48,8 +50,14 @@ def _any_capitalised(words: list[str]) -> str:
     return "|".join(f"{first}(?:{'|'.join(rest)})" for first, rest in by_letter.items())
 
 
-# A capitalised word that isn't common, wherever it stands.
-_NAMES = rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])(?!(?:{_any_capitalised(_COMMON)})(?!\p{{L}}))\p{{Lu}}\p{{Ll}}+"
+# German words before which only nouns stand, which are capitalised too.
+_BEFORE_NOUNS = """
+der die das dem den des ein eine einem einen einer eines kein keine keinem keinen keiner im zum zur beim vom ins
+mein meine meinem meinen meiner dein deine deinem deinen deiner sein seine seinem seinen seiner ihr ihre ihrem ihren ihrer
+""".split()
+
+# A capitalised word that isn't common, wherever it stands, but for German nouns.
+_NAMES = rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])(?<!(?i:\b(?:{'|'.join(_BEFORE_NOUNS)}))\s)(?!(?:{_any_capitalised(_COMMON)})(?!\p{{L}}))\p{{Lu}}\p{{Ll}}+"
 # Separators within a number. Lists of numbers are one slot too, with spaces or without.
 _IN_NUMBER = r"(?<=[0-9])(?:\.|,\s*)(?=[0-9])"
 _UNITS = r"kilometers|kilograms|minutes|seconds|dollars|percent|meters|euros|grams|hours|miles|days|km|kg|cm|mm|ml|mph|lb|m|g|l|h|s"
@@ -84,19 +92,9 @@ def _plain(word: Column) -> Column:
     return F.translate(word, _NAME + _NUMBER + _UNIT, "")
 
 
-def _hashed(words: Column, window: int) -> Column:
-    """The hash of each window; a shorter text is one window."""
-    last = F.greatest(F.size(words) - window, F.lit(0))
-    return F.transform(words, lambda word, i: F.when(i <= last, F.xxhash64(word, *[F.get(words, i + k) for k in range(1, window)])))
-
-
-def _literal(words: Column, length: int, whole: bool) -> Column:
-    """The hash of each run of ``length`` words; if ``whole``, only of texts of that length."""
-    def hashed(word: Column, i: Column) -> Column:
-        fits = (i == 0) & (F.size(words) == length) if whole else i + length <= F.size(words)
-        return F.when(fits, F.xxhash64(word, *[F.get(words, i + k) for k in range(1, length)]))
-
-    return F.transform(words, hashed)
+def _following(words: Column, count: int) -> list[Column]:
+    """The words and what stands one to ``count - 1`` places after each."""
+    return [F.slice(words, k + 1, F.greatest(F.size(words), F.lit(1))) for k in range(count)]
 
 
 def _windows(frame: DataFrame, text: Column, window: int, short: list[int], whole: bool = False) -> DataFrame:
@@ -109,22 +107,27 @@ def _windows(frame: DataFrame, text: Column, window: int, short: list[int], whol
     columns = frame.columns
     # exploding an array of one keeps Spark from splitting the text anew for each word
     marked = frame.select(*columns, F.explode(F.array(_marked(text))).alias("marked"))
+    none = F.array().cast("array<string>")
     words = marked.select(*columns, F.explode(F.array(F.struct(
         _words(_template(F.col("marked"))).alias("slots"),
-        F.when(F.contains("marked", F.lit(_NAME)), _words(_numeric(F.col("marked")))).alias("names"),
-        *([_words(_plain(F.col("marked"))).alias("plain")] if short else []),
+        F.when(F.contains("marked", F.lit(_NAME)), _words(_numeric(F.col("marked")))).otherwise(none).alias("names"),
+        (_words(_plain(F.col("marked"))) if short else none).alias("plain"),
     ))).alias("words"))
-    hashes = words.select(*columns, F.explode(F.array(F.struct(
-        _hashed(F.col("words.slots"), window).alias("slots"), _hashed(F.col("words.names"), window).alias("names"),
-        *[_literal(F.col("words.plain"), n, whole).alias(f"plain_{n}") for n in short],
-    ))).alias("hashes"))
-    named = F.zip_with("hashes.names", "hashes.slots", lambda n, s: F.when(n != s, n))
-    named = F.coalesce(named, F.array().cast("array<bigint>"))
-    # all lists but the empty ones have an entry for each word
-    size = F.greatest(F.size("hashes.slots"), F.lit(1)).alias("n_words")
-    both = hashes.select(*columns, size, F.posexplode(F.concat("hashes.slots", named, *[f"hashes.plain_{n}" for n in short])).alias("at", "hash"))
-    at = F.pmod("at", "n_words")
-    return both.where("hash IS NOT NULL").select(*columns, at.alias("at"), "hash")
+    kinds = {"slots": window, "names": window, **({"plain": max(short)} if short else {})}
+    fields = [f.alias(f"{kind}_{k}") for kind, count in kinds.items() for k, f in enumerate(_following(F.col(f"words.{kind}"), count))]
+    places = words.select(*columns, F.size("words.slots").alias("n_words"), F.posexplode(F.arrays_zip(*fields)).alias("at", "here"))
+
+    def hashed(kind: str, count: int) -> Column:
+        return F.xxhash64(*[F.col(f"here.{kind}_{k}") for k in range(count)])
+
+    # a text that is shorter than a window is one window
+    full = F.col("at") <= F.greatest(F.col("n_words") - window, F.lit(0))
+    slots, names = hashed("slots", window), hashed("names", window)
+    hashes = [F.when(full, slots), F.when(full & F.col("here.names_0").isNotNull() & (names != slots), names)]
+    for n in short:
+        fits = (F.col("at") == 0) & (F.col("n_words") == n) if whole else F.col("at") + n <= F.col("n_words")
+        hashes.append(F.when(fits, hashed("plain", n)))
+    return places.select(*columns, "at", F.explode(F.array(*hashes)).alias("hash")).where("hash IS NOT NULL")
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_share: float = MIN_SHARE,
@@ -133,10 +136,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_share
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. Returns the
     document's id and ROW_KEY, the item_id, ``share`` (of the item's windows
-    found), ``agreement`` (share of slot occurrences that fit the most frequent
-    value of their slot, where a copy fits best; 1 without slots) and
-    ``changed`` (slots with another value than the item's). Both shares are at
-    least ``min_share``. Null and wordless texts match nothing; repeated rows
+    found), ``agreement`` (the lesser of two shares, where a copy fits best:
+    that of slot occurrences that fit the most frequent value of their slot, and
+    that of words that aren't changed names of a single occurrence; 1 without
+    slots) and ``changed`` (slots with another value than the item's). Both
+    shares are at least ``min_share``. Of copies that agree equally, that with
+    the fewest changes counts. Null and wordless texts match nothing; repeated rows
     count once.
     """
     item = ("item_key", "item_digest")
@@ -198,16 +203,30 @@ def _agreement(near: DataFrame, docs: DataFrame, questions: DataFrame, asked: Da
     spots = grid.join(here, [*pair, "asked_at", "offset"], "left").select("*", before.alias("before"), after.alias("after"))
     nearer = F.when(F.col("offset") - F.col("before") <= F.col("after") - F.col("offset"), F.col("before"))
     spots = spots.select(*pair, "offset", "asked_at", "asked", F.coalesce(nearer, "after", "before").alias("place"))
-    slots = spots.join(words, list(ROW_KEY)).select(*pair, "offset", F.explode(F.arrays_zip(
-        "asked", F.slice("words", F.col("place") + F.col("asked_at") + 1, window).alias("said"))).alias("slot"))
-    slots = slots.where(F.col("slot.asked") >= _NAME).select(*pair, "offset", "slot.asked", _plain(F.col("slot.said")).alias("said"))
-    pairs = slots.groupBy(*pair, "offset", "asked", "said").count()
-    best = pairs.groupBy(*pair, "offset", "asked").agg(F.max(F.struct("count", "said")).alias("best"), F.sum("count").alias("n"))
-    fits = best.groupBy(*pair, "offset").agg(
-        (F.sum("best.count") / F.sum("n")).alias("agreement"),
-        (-F.count_if(F.col("best.said") != _plain(F.col("asked")))).alias("kept"))
-    return fits.groupBy(*pair).agg(F.max(F.struct("agreement", "kept")).alias("fit")).select(
-        *pair, "fit.agreement", (-F.col("fit.kept")).alias("changed"))
+    slots = spots.join(words, list(ROW_KEY)).select(*pair, "offset", "asked_at", F.posexplode(F.arrays_zip(
+        "asked", F.slice("words", F.col("place") + F.col("asked_at") + 1, window).alias("said"))).alias("i", "slot"))
+    slots = slots.where(F.col("slot.asked") >= _NAME).select(
+        *pair, "offset", "slot.asked", _plain(F.col("slot.said")).alias("said"), (F.col("asked_at") + F.col("i")).alias("at"))
+    pairs = slots.groupBy(*pair, "offset", "asked", "said").agg(
+        F.count(F.lit(1)).alias("count"), F.min("at").alias("first"), F.max("at").alias("last"))
+
+    # different numbers may well become equal, different names not
+    is_name = F.startswith("asked", F.lit(_NAME))
+    by_asked = Window.partitionBy(*pair, "offset", "asked")
+    by_said = Window.partitionBy(*pair, "offset", F.when(is_name, F.col("said")).otherwise(F.col("asked")), is_name)
+    pairs = pairs.select("*", F.max(F.struct("count", "said")).over(by_asked)["said"].alias("usual"),
+                         F.max(F.struct("count", "asked")).over(by_said)["asked"].alias("stands_for"),
+                         (F.min("first").over(by_asked) == F.max("last").over(by_asked)).alias("once"))
+    usual = F.col("said") == F.col("usual")
+    fitting = usual & (~is_name | (F.col("stands_for") == F.col("asked")))
+    other = usual & (F.col("said") != _plain(F.col("asked")))
+    fits = pairs.groupBy(*pair, "offset").agg(
+        (F.sum(F.when(fitting, F.col("count")).otherwise(0)) / F.sum("count")).alias("agreement"),
+        F.count_if(other).alias("changed"), F.count_if(other & is_name & F.col("once")).alias("unproven"))
+    fits = fits.join(near.select(*pair, (F.col("windows") + window - 1).alias("length")), list(pair))
+    agreement = F.least("agreement", 1 - F.col("unproven") / F.col("length"))
+    best = fits.groupBy(*pair).agg(F.max(F.struct(agreement.alias("agreement"), (-F.col("changed")).alias("kept"))).alias("fit"))
+    return best.select(*pair, "fit.agreement", (-F.col("fit.kept")).alias("changed"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
