@@ -45,6 +45,30 @@ def test_later_batches_are_held_against_the_index(spark):
     assert spark.table(index).count() == 3
 
 
+def test_texts_of_an_earlier_delivery_do_not_stay_again(spark):
+    index = exact_dedup.new_index_name()
+    docs = spark.createDataFrame([(None, "a"), (None, "a"), (3, "b"), (3, "b"), (4, None), (2, "")], "doc_id long, text string")
+
+    def kept(load: str) -> list:
+        return sorted((str(r.doc_id), r.text) for r in exact_dedup.drop_duplicates(docs, index, load).collect())
+
+    want = [("3", "b"), ("4", None), ("None", "a")]
+    assert [kept("monday"), kept("monday"), kept("tuesday")] == [want, want, []]
+
+
+def test_later_batches_of_a_run_meet_the_anti_join(spark):
+    # more than one batch: the upper ids are indexed before the lower ones come
+    docs = spark.range(100).selectExpr("id AS doc_id", "concat('text ', id % 7) AS text")
+    for batches in (1, 2, 5):
+        index = exact_dedup.new_index_name()
+        found = exact_dedup.deduplicate(docs, index, batches=batches).collect()
+        assert {r.doc_id for r in found if r.kept} == set(range(93, 100))
+        assert all(r.keep_id % 7 == r.doc_id % 7 and r.keep_id >= 93 for r in found) and spark.table(index).count() == 7
+    before = {t.name for t in spark.catalog.listTables()}
+    exact_dedup.drop_duplicates(docs).count()
+    assert {t.name for t in spark.catalog.listTables()} == before
+
+
 def _print(text: str) -> int:
     words = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text).encode().split()
     shingles = [b" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
