@@ -123,19 +123,37 @@ def _named_totals(report: DataFrame, spec: CategorySpec) -> list[tuple[str, Colu
     return [(c.name, F.col(c.column)) for c in spec.categories]
 
 
+def _favourite(spec: CategorySpec) -> tuple[Column, Column]:
+    """Name and total of the report category with the largest total (ties go to
+    the earlier category); both null when no total is above 0."""
+    top = F.greatest(*[F.col(c.column) for c in spec.categories])
+    pick = F.coalesce(*[F.when(F.col(c.column) == top, F.lit(c.name)) for c in spec.categories])
+    return F.when(top > 0, pick), F.when(top > 0, top).cast("bigint")
+
+
 def most_watched_category(report: DataFrame, spec: CategorySpec) -> DataFrame:
-    """Per contract: the report category with the largest total (ties go to the
-    earlier category); null when no total is above 0."""
-    named = _named_totals(report, spec)
-    top = F.greatest(*[c for _, c in named])
-    pick = None
-    for name, c in named:
-        pick = F.when(c == top, F.lit(name)) if pick is None else pick.when(c == top, F.lit(name))
-    return report.where(F.col("Contract").isNotNull()).select(
-        "Contract",
-        F.when(top > 0, pick).alias("most_watched"),
-        F.when(top > 0, top).cast("bigint").alias("max_duration"),
-    )
+    """Per contract: the report category with the largest total."""
+    name, total = _favourite(spec)
+    return report.where(F.col("Contract").isNotNull()).select("Contract", name.alias("most_watched"), total.alias("max_duration"))
+
+
+def period_comparison(before: DataFrame, after: DataFrame, spec: CategorySpec) -> DataFrame:
+    """Two period reports side by side: contracts won, lost and kept, the change
+    of each total, and the favourite category of each period."""
+    columns = spec.report_columns
+
+    def side(report: DataFrame, name: str) -> DataFrame:
+        return report.where(F.col("Contract").isNotNull()).select(
+            "Contract", F.struct(*columns).alias(name), _favourite(spec)[0].alias(f"favourite_{name}"))
+
+    both = side(before, "before").join(side(after, "after"), "Contract", "full")
+    status = F.when(F.col("before").isNull(), "new").when(F.col("after").isNull(), "lost").otherwise("kept")
+
+    def total(name: str, column: str) -> Column:
+        return F.coalesce(F.col(name)[column], F.lit(0))
+
+    changes = [(total("after", c) - total("before", c)).alias(f"{c.removesuffix('Duration')}Change") for c in columns]
+    return both.select("Contract", status.alias("status"), *changes, "favourite_before", "favourite_after")
 
 
 def contract_taste(report: DataFrame, spec: CategorySpec) -> DataFrame:
