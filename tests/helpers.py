@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import math
 import os
 from collections import Counter
@@ -10,8 +11,6 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("view_log", "log_lines", "landed_files", "ingest_ledger", "report_requests", "app_catalog")
-
 
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01, sf0.1 and odd; no default on purpose."""
@@ -26,10 +25,9 @@ def duck_rows(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     try:
         con.execute("SET TimeZone = 'UTC'")
-        for t in TABLES:
-            path = os.path.join(base_dir, f"{t}.parquet")
-            if os.path.exists(path):
-                con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+        for path in glob.glob(os.path.join(base_dir, "*.parquet")):
+            name = os.path.basename(path).removesuffix(".parquet")
+            con.execute(f"CREATE VIEW \"{name}\" AS SELECT * FROM read_parquet('{path}')")
         cur = con.execute(sql)
         cols = [d[0] for d in cur.description]
         return cols, cur.fetchall()

@@ -17,7 +17,7 @@ from viewtally.operators.versions import first_arrivals
 from viewtally.session import fresh_dir
 from viewtally.sources.tables import VIEW_LOG_SCHEMA as SPARK_VIEW_LOG_SCHEMA
 from viewtally.sources.tables import flatten_log
-from viewtally.streaming import jobs
+from viewtally.streaming import jobs, silence
 
 CATS = Categories(spec_from_rows(CATALOG))
 
@@ -82,8 +82,8 @@ def test_compacted_period_report_reads_the_same(spark):
 
 
 def test_daily_report_drops_late_rows_into_side_table(spark):
-    root = _run_in_two_waves(spark, lambda root, landing: list(jobs.daily_report_stream(
-        spark, landing, f"{root}/out", f"{root}/late", f"{root}/ckpt", CATS, max_files_per_trigger=1)))
+    root = _run_in_two_waves(spark, lambda root, landing: [jobs.daily_report_stream(
+        spark, landing, f"{root}/out", f"{root}/late", f"{root}/ckpt", CATS, max_files_per_trigger=1)])
     got = jobs.current_daily_report(spark, f"{root}/out", CATS)
     log = _batch_log(spark)
     on_time = log.where(~jobs.is_late(log["log_date"], log["ingest_ts"]))
@@ -93,6 +93,21 @@ def test_daily_report_drops_late_rows_into_side_table(spark):
     assert [r._id for r in late.collect()] == ["b2"]
 
 
+def test_daily_report_is_the_same_in_any_order(spark):
+    # Made-up records, one dated a year ahead; each file is a batch, with a restart after each.
+    files = [WAVE_1, WAVE_2, [record("f", "20260601", "C9", "VOD", 1)], [record("g", "20250602", "C1", "VOD", 3)]]
+    reports = []
+    for order in ([0, 1, 2, 3], [2, 3, 1, 0]):
+        root = fresh_dir(spark, "stream-order-test")
+        for i in order:
+            _land(f"{root}/landing", f"part-{i}.parquet", files[i])
+            jobs.daily_report_stream(spark, f"{root}/landing", f"{root}/out", f"{root}/late", f"{root}/ckpt", CATS).awaitTermination()
+        reports.append(rows_of(jobs.current_daily_report(spark, f"{root}/out", CATS)))
+    log = flatten_log(spark.createDataFrame(sum(files, []), SPARK_VIEW_LOG_SCHEMA))
+    want = ops.stacked_report(CATS.apply(log.where(~jobs.is_late(log["log_date"], log["ingest_ts"]))), CATS.spec, keep_day=True)
+    assert reports[0] == reports[1] == rows_of(want.select("log_date", "Contract", *CATS.spec.report_columns))
+
+
 def test_dedupe_passes_first_arrival_once(spark):
     root = _run_in_two_waves(spark, lambda root, landing: [
         jobs.dedupe_stream(spark, landing, f"{root}/out", f"{root}/ckpt", max_files_per_trigger=1)])
@@ -123,25 +138,39 @@ def test_line_ingest_takes_each_file_once(spark):
     assert reasons == ["bad_duration", "unparsable"]
 
 
-def test_final_daily_rows_are_written_once_their_day_is_closed(spark):
-    # Made-up records over ten days, landing in arrival order in two waves.
-    days = [f"202506{d:02d}" for d in range(1, 11)]
-    first = [record(f"x{i}", day, "C1", "KPLUS", 10 + i) for i, day in enumerate(days[:5])]
-    second = [record(f"y{i}", day, "C2", "FIMS", 1) for i, day in enumerate(days[5:])]
-    second.append(record("z", days[0], "C3", "VOD", 5, late_days=4))  # late: counts nowhere
+def test_days_are_final_once_no_record_of_theirs_can_be_on_time(spark):
+    # Made-up records over ten days; the last arrives at noon of the tenth.
+    rows = [record(f"x{d}", f"202506{d:02d}", "C1", "KPLUS", 10 + d) for d in range(1, 11)]
+    rows.append(record("z", "20250601", "C3", "VOD", 5, late_days=4))  # late: counts nowhere
     root = fresh_dir(spark, "stream-final-test")
-    landing = f"{root}/landing"
-    for name, rows in (("part-1.parquet", first), ("part-2.parquet", second)):
-        _land(landing, name, rows)
-        for q in jobs.daily_report_stream(spark, landing, f"{root}/out", f"{root}/late", f"{root}/ckpt", CATS,
-                                          max_files_per_trigger=1, final_target=f"{root}/final"):
-            q.awaitTermination()
-    final = rows_of(jobs.final_daily_report(spark, f"{root}/final", CATS))
-    current = {(r[0], r[1]): r for r in rows_of(jobs.current_daily_report(spark, f"{root}/out", CATS))}
-    assert final, "some days must be final after ten days of data"
-    assert len({(r[0], r[1]) for r in final}) == len(final)
-    for row in final:
-        assert current[(row[0], row[1])] == row
-    final_days = {r[0] for r in final}
-    assert max(final_days) < max(r[0] for r in current.values())
-    assert all(r[1] != "C3" for r in final)
+    _land(f"{root}/landing", "part-1.parquet", rows)
+    jobs.daily_report_stream(spark, f"{root}/landing", f"{root}/out", f"{root}/late", f"{root}/ckpt", CATS).awaitTermination()
+    final = jobs.final_daily_report(spark, f"{root}/out", f"{root}/late", CATS).collect()
+    assert sorted((r.log_date.day, r.Contract, r.TVDuration) for r in final) == [(d, "C1", 10 + d) for d in range(1, 8)]
+
+
+def _silences(rows: list[dict]) -> list[tuple]:
+    """Every silence of over seven days, from all rows at once."""
+    newest, out = max(r["ingest_ts"] for r in rows), []
+    for contract in {r["_source"]["Contract"] for r in rows if r["_source"]} - {None}:
+        seen = sorted({r["ingest_ts"] for r in rows if r["_source"] and r["_source"]["Contract"] == contract})
+        out += [(contract, a, a + silence.SILENCE) for a, b in zip(seen, [*seen[1:], newest], strict=True) if b - a > silence.SILENCE]
+    return sorted(out)
+
+
+def test_silent_contracts_are_told_once(spark):
+    # Made-up records: a contract that returns and falls silent again, one that is silent for seven days exactly, one that never stops.
+    rows = [record("a", "20250601", "A", "VOD", 1), record("a", "20250601", "A", "VOD", 1), record("b", "20250612", "A", "VOD", 1),
+            record("c", "20250602", "B", "VOD", 1), record("d", "20250609", "B", "VOD", 1), record("n", "20250601", None, "VOD", 1),
+            *[record(f"e{d}", f"202506{d:02d}", "C", "VOD", 1) for d in range(1, 26, 3)], record("o", "20250601", "x", "VOD", 1, null_source=True)]
+    rows.sort(key=lambda r: r["ingest_ts"])
+    want = _silences(rows)
+    assert len(want) == 3
+    for cuts in ([len(rows)], [5, 9, len(rows)], range(1, len(rows) + 1, 4)):
+        root, start = fresh_dir(spark, "stream-silence-test"), 0
+        for i, stop in enumerate([*cuts, len(rows)]):
+            if stop > start:
+                _land(f"{root}/landing", f"part-{i}.parquet", rows[start:stop])
+            silence.silence_stream(spark, f"{root}/landing", f"{root}/out", f"{root}/ckpt").awaitTermination()
+            start = stop
+        assert rows_of(silence.current_alerts(spark, f"{root}/out")) == want

@@ -30,6 +30,9 @@ from ..sources.tables import LOG_LINES_SCHEMA, VIEW_LOG_SCHEMA, flatten_log
 
 BATCH_COLUMN = "batch_id"
 
+# Arrival of the newest record behind a row of the daily report.
+NEWEST = "newest_arrival"
+
 # Snapshots of an output folder ``<target>`` live in ``<target>__snapshots/upto=<n>``.
 SNAPSHOTS_SUFFIX = "__snapshots"
 
@@ -56,7 +59,7 @@ def batch_writer(target: str, prepare: Callable[[DataFrame], DataFrame] | None =
     return write
 
 
-def _start(df: DataFrame, writer, checkpoint: str, output_mode: str, available_now: bool,
+def start_query(df: DataFrame, writer, checkpoint: str, output_mode: str, available_now: bool,
            name: str) -> StreamingQuery:
     w = df.writeStream.outputMode(output_mode).foreachBatch(writer).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
@@ -130,7 +133,7 @@ def period_report_stream(spark: SparkSession, source_dir: str, target: str, chec
     """
     log = flatten_log(read_stream(spark, source_dir, VIEW_LOG_SCHEMA, max_files_per_trigger))
     report = cats.apply(log).groupBy("Contract").agg(*report_measures(cats.spec))
-    return _start(report, batch_writer(target), checkpoint, "update", available_now, "period_report")
+    return start_query(report, batch_writer(target), checkpoint, "update", available_now, "period_report")
 
 
 def current_period_report(spark: SparkSession, target: str, cats: Categories) -> DataFrame:
@@ -152,61 +155,45 @@ def is_late(log_date: Column, ingest_ts: Column, days: int = LATENESS_DAYS) -> C
 
 def daily_report_stream(spark: SparkSession, source_dir: str, target: str, late_target: str,
                         checkpoint: str, cats: Categories, max_files_per_trigger: int | None = None,
-                        available_now: bool = True, lateness_days: int = LATENESS_DAYS,
-                        final_target: str | None = None) -> tuple[StreamingQuery, ...]:
+                        available_now: bool = True, lateness_days: int = LATENESS_DAYS) -> StreamingQuery:
     """Stacked daily report of on-time records, plus a side table of late ones.
 
-    Late records (see :func:`is_late`) count nowhere in the report and are
-    appended to ``late_target`` by a second query. The report aggregates per
-    (day, contract) with a watermark of ``lateness_days`` on the day, so the
-    state of a day is dropped (the day is final) once records ``lateness_days``
-    newer have been seen. Files are expected to land roughly in arrival
-    order: an on-time record can only be lost to the watermark if its file
-    lands after files holding records more than ``lateness_days`` newer.
-    With ``final_target`` a third query writes each (day, contract) row once,
-    in append mode, when its day is final. Returns (report query, late-rows
-    query[, final-rows query]).
+    Late records (see :func:`is_late`) count nowhere in the report and go to
+    ``late_target``. Each batch writes what its own rows add to each (day,
+    contract); readers sum the batches. Nothing is kept in state and no row is
+    dropped for the rows before it, so files may land in any order, and a row
+    dated far ahead does no harm.
     """
-    log = flatten_log(read_stream(spark, source_dir, VIEW_LOG_SCHEMA, max_files_per_trigger))
-    flagged = log.withColumn("__late", is_late(F.col("log_date"), F.col("ingest_ts"), lateness_days))
-    on_time = (
-        flagged.where(~F.col("__late"))
-        .withColumn("__day_ts", F.col("log_date").cast("timestamp"))
-        .withWatermark("__day_ts", f"{lateness_days} days")
-    )
-    report = (
-        cats.apply(on_time)
-        .groupBy("__day_ts", "Contract")
-        .agg(*report_measures(cats.spec))
-        .withColumn("log_date", F.to_date("__day_ts"))
-        .drop("__day_ts")
-    )
-    late = flagged.where(F.col("__late")).drop("__late")
-    q_report = _start(report, batch_writer(target), f"{checkpoint}/report", "update", available_now,
-                      "daily_report")
-    q_late = _start(late, batch_writer(late_target), f"{checkpoint}/late", "append", available_now,
-                    "late_rows")
-    if final_target is None:
-        return q_report, q_late
-    q_final = _start(report, batch_writer(final_target), f"{checkpoint}/final", "append", available_now,
-                     "final_daily_report")
-    return q_report, q_late, q_final
-
-
-def final_daily_report(spark: SparkSession, final_target: str, cats: Categories) -> DataFrame:
-    """Rows of the daily report whose day is final (each written once)."""
-    try:
-        rows = spark.read.parquet(final_target)
-    except AnalysisException:
-        return spark.createDataFrame([], "log_date date, Contract string").select(
-            "log_date", "Contract", *[F.lit(None).cast("bigint").alias(c) for c in cats.spec.report_columns])
-    return rows.select("log_date", "Contract", *cats.spec.report_columns)
+    log = cats.apply(flatten_log(read_stream(spark, source_dir, VIEW_LOG_SCHEMA, max_files_per_trigger)))
+    late = is_late(F.col("log_date"), F.col("ingest_ts"), lateness_days)
+
+    def added(batch: DataFrame) -> DataFrame:
+        newest = F.max("ingest_ts").alias(NEWEST)
+        return batch.where(~late).groupBy("log_date", "Contract").agg(*report_measures(cats.spec), newest)
+
+    write_report = batch_writer(target, added)
+    write_late = batch_writer(late_target, lambda batch: batch.where(late).drop("Category"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_report(batch, batch_id)
+        write_late(batch, batch_id)
+
+    return start_query(log, write, checkpoint, "append", available_now, "daily_report")
 
 
 def current_daily_report(spark: SparkSession, target: str, cats: Categories) -> DataFrame:
-    return latest_per_key(
-        spark, target, ["log_date", "Contract"], ["log_date", "Contract", *cats.spec.report_columns]
-    )
+    """The report of all on-time records so far."""
+    sums = [F.sum(c).cast("bigint").alias(c) for c in cats.spec.report_columns]
+    return spark.read.parquet(target).groupBy("log_date", "Contract").agg(*sums)
+
+
+def final_daily_report(spark: SparkSession, target: str, late_target: str, cats: Categories,
+                       lateness_days: int = LATENESS_DAYS) -> DataFrame:
+    """The report of the days that are final: a record has arrived so late that
+    one of theirs arriving now would be late."""
+    arrivals = spark.read.parquet(target).select(NEWEST).union(spark.read.parquet(late_target).select("ingest_ts"))
+    newest = arrivals.select(F.max(NEWEST)).scalar()
+    return current_daily_report(spark, target, cats).where(is_late(F.col("log_date"), newest, lateness_days))
 
 
 # ------------------------------------------------------------ dedupe by record id
@@ -230,7 +217,7 @@ def dedupe_stream(spark: SparkSession, source_dir: str, target: str, checkpoint:
     firsts = log.groupBy("_id").agg(
         F.min_by(F.struct(*values), _order_key(VERSION_ORDER)).alias("__row")
     ).select("_id", *[F.col(f"__row.{c}").alias(c) for c in values])
-    return _start(firsts, batch_writer(target), checkpoint, "update", available_now, "dedupe_by_id")
+    return start_query(firsts, batch_writer(target), checkpoint, "update", available_now, "dedupe_by_id")
 
 
 def current_first_arrivals(spark: SparkSession, target: str) -> DataFrame:
@@ -262,7 +249,7 @@ def ingest_lines_stream(spark: SparkSession, source_dir: str, target: str, check
         finally:
             parsed.unpersist()
 
-    return _start(lines, write, checkpoint, "append", available_now, "ingest_lines")
+    return start_query(lines, write, checkpoint, "append", available_now, "ingest_lines")
 
 
 INGEST_COLUMNS = ("file_path", "line_no", "log_date", "_id", "Contract", "Mac", "AppName", "TotalDuration", "bad")
