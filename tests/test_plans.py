@@ -150,6 +150,29 @@ def test_kept_request_reports_read_back_as_computed(spark, sf001):
     assert rows_of(kept) == rows_of(computed)
 
 
+def test_a_replaced_request_has_only_its_new_report(spark, tmp_path):
+    # Made-up log and requests; the first request changes its kind, the others ask for one range.
+    from tests.tiny import record, write_dir
+    from viewtally.session import fresh_dir
+
+    base = write_dir(str(tmp_path / "tables"), [record(f"r{d}", f"2025060{d}", "C1", "KPLUS", d) for d in (1, 2, 3)])
+    target = fresh_dir(spark, "requests-replaced")
+
+    def run(kind: str) -> dict:
+        rows = [(1, kind, "20250601", "20250603", "overwrite"), *[(i, "period", "20250601", "20250603", "ignore") for i in (2, 3, 4)]]
+        schema = "request_id bigint, report_kind string, start_day string, end_day string, save_mode string"
+        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{base}/report_requests.parquet")
+        request_jobs.run_report_requests(spark, base, target)
+        found = request_jobs.read_request_reports(spark, target).collect()
+        return {i: sorted(r.TVDuration for r in found if r.request_id == i) for i in (1, 2, 3, 4)}
+
+    assert run("stacked") == {1: [1, 2, 3], 2: [6], 3: [6], 4: [6]}
+    assert run("period") == {1: [6], 2: [6], 3: [6], 4: [6]}
+    assert run("single_day") == {1: [6], 2: [6], 3: [6], 4: [6]}  # invalid: three days
+    # the range was summed once for each run that needed it
+    assert spark.read.parquet(f"{target}/period").count() == 2
+
+
 def test_dyadic_blocks_cover_each_range_exactly_once(spark):
     import random
 

@@ -6,13 +6,12 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.categories import OTHER_COLUMN
 from ..operators import requests as req
-from ..session import fresh_dir
-from ..sources.csv_export import persisted
+from ..session import fresh_dir, write_once
 from ..sources.tables import REPORT_REQUESTS, read_categories, read_log, read_table
 
 
@@ -59,25 +58,18 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _existing_requests(spark: SparkSession, target: str) -> DataFrame:
-    """Request ids that already have a report in the kept tables (from their folder names)."""
-    found = [t.select("request_id").distinct() for t in
-             (_read_or_none(spark, f"{target}/days"), _read_or_none(spark, f"{target}/period")) if t is not None]
-    if not found:
-        return spark.createDataFrame([], "request_id bigint")
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out.select(F.col("request_id").cast("bigint")).distinct()
+ANSWERED = ("written", "replaced", "appended")
 
 
-def _write(df: DataFrame, path: str, mode: str) -> None:
-    writer = df.write.partitionBy("request_id")
-    if mode == "overwrite":
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.mode("append")
-    writer.parquet(path)
+def _current_answers(spark: SparkSession, target: str) -> DataFrame:
+    """Which results each request has now: those of the last run that wrote it
+    anew, and what later runs appended."""
+    outcomes = _read_or_none(spark, f"{target}/outcomes")
+    if outcomes is None:
+        return spark.createDataFrame([], "request_id bigint, kind string, start_date date, end_date date, result_id bigint, run string")
+    anew = F.max(F.when(F.col("status") != "appended", F.col("run"))).over(Window.partitionBy("request_id"))
+    answers = outcomes.where(F.col("status").isin(*ANSWERED)).withColumn("anew", anew)
+    return answers.where("anew IS NULL OR run >= anew").select("request_id", "kind", "start_date", "end_date", "result_id", "run")
 
 
 def run_report_requests(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
@@ -85,18 +77,17 @@ def run_report_requests(spark: SparkSession, base_dir: str, target: str | None =
     return the outcome of each request.
 
     The log is reduced once to its daily (day, contract) table, kept for the
-    run as ``target/daily/run=<run>``; every later step reads it instead of
-    the log. A single-day or stacked report is the daily rows of its days, so
-    it is kept as (request, day, run) pointers in ``target/days`` rather than
-    as copies of those rows; a period report is summed per contract and kept
-    in ``target/period``, a few bounded files per request. A runnable request
-    is written according to its save mode: ``overwrite`` replaces its earlier
-    report, ``append`` adds to it, ``error`` (the default) and ``ignore``
-    write only when it has none yet, recorded as ``target_exists`` and
-    ``ignored`` otherwise. Replacing uses dynamic partition overwrite, so
-    other requests' reports are untouched. Read the reports with
-    :func:`read_request_reports`. Outcome columns: request_id, kind,
-    start_date, end_date, save_mode, status, missing_days.
+    run as ``target/daily``; every later step reads it instead of the log. The
+    rows of a single-day or stacked report are already there. Period reports
+    are summed once for each different range, into ``target/period``. Last, the
+    outcomes go to ``target/outcomes``, which tells where the report of each
+    request is; a run that fails before has changed no report.
+
+    ``overwrite`` replaces a request's earlier report, of whatever kind, ``append``
+    adds to it, ``error`` (the default) and ``ignore`` write only when it has none
+    yet, recorded as ``target_exists`` and ``ignored`` otherwise. Read the
+    reports with :func:`read_request_reports`. Outcome columns: request_id,
+    kind, start_date, end_date, save_mode, status, missing_days.
     """
     target = target or fresh_dir(spark, "report-requests")
     run = f"{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
@@ -104,68 +95,48 @@ def run_report_requests(spark: SparkSession, base_dir: str, target: str | None =
     daily.write.mode("errorifexists").parquet(f"{target}/daily/run={run}")
     daily = spark.read.parquet(f"{target}/daily/run={run}")
     plan = req.request_plan(read_table(spark, base_dir, REPORT_REQUESTS))
-    existing = _existing_requests(spark, target).withColumn("exists", F.lit(True))
-    outcomes = req.request_outcomes(plan, daily).join(existing, "request_id", "left")
-    exists = F.coalesce(F.col("exists"), F.lit(False))
-    ok = F.col("status") == "ok"
-    mode = F.col("save_mode")
+    existing = _current_answers(spark, target).select("request_id", F.lit(True).alias("exists")).distinct()
+    exists, mode = F.coalesce(F.col("exists"), F.lit(False)), F.col("save_mode")
     status = (
-        F.when(~ok, F.col("status"))
+        F.when(F.col("status") != "ok", F.col("status"))
         .when(mode == "overwrite", F.lit("replaced"))
         .when(mode == "append", F.lit("appended"))
         .when(exists & (mode == "ignore"), F.lit("ignored"))
         .when(exists, F.lit("target_exists"))
         .otherwise(F.lit("written"))
     )
-    outcomes.withColumn("status", status).drop("exists").write.mode("errorifexists").parquet(
-        f"{target}/outcomes/run={run}")
-    outcomes = spark.read.parquet(f"{target}/outcomes/run={run}")
-
-    groups = ((("replaced", "written"), "overwrite"), (("appended",), "append"))
-    for statuses, write_mode in groups:
-        chosen = outcomes.where(F.col("status").isin(*statuses)).withColumn("status", F.lit("ok"))
-        pointers = req.request_days(chosen).where(F.col("kind") != "period").withColumn("run", F.lit(run))
-        _write(pointers.repartition("request_id"), f"{target}/days", write_mode)
-
-    # Period rows of every request to write are computed once and kept while
-    # the replacing and the appending writes take their share.
-    writable = outcomes.where(F.col("status").isin("replaced", "written", "appended"))
-    chosen = writable.withColumn("status", F.lit("ok"))
-    appending = writable.select("request_id", (F.col("status") == "appended").alias("__append"))
-    period = req.spread_for_write(req.period_rows(chosen, daily, spec), chosen, daily).join(
-        req.bounded_broadcast(appending, req.MAX_BROADCAST_REQUEST_DAYS), "request_id")
-    with persisted(period) as rows:
-        for append, write_mode in ((False, "overwrite"), (True, "append")):
-            _write(rows.where(F.col("__append") == append).drop("__append"), f"{target}/period", write_mode)
-    return outcomes
+    summed = F.col("status").isin(*ANSWERED) & (F.col("kind") == "period")
+    same_range = Window.partitionBy("start_date", "end_date")
+    outcomes = req.request_outcomes(plan, daily).join(existing, "request_id", "left").withColumn("status", status).drop("exists")
+    # one of the requests for a range stands for all of them
+    outcomes = write_once(outcomes.withColumn("result_id", F.when(summed, F.min(F.when(summed, F.col("request_id"))).over(same_range))), "outcomes")
+
+    ranges = outcomes.where("request_id = result_id").withColumn("status", F.lit("ok"))
+    results = req.period_rows(ranges, daily, spec).withColumnRenamed("request_id", "result_id")
+    results.write.mode("errorifexists").parquet(f"{target}/period/run={run}")
+    outcomes.write.mode("errorifexists").parquet(f"{target}/outcomes/run={run}")
+    return spark.read.parquet(f"{target}/outcomes/run={run}").drop("result_id")
 
 
 def read_request_reports(spark: SparkSession, target: str,
                          max_broadcast_rows: int = req.MAX_BROADCAST_REQUEST_DAYS) -> DataFrame:
-    """Every kept request report under ``target``: the period rows, and the
-    single-day and stacked rows rebuilt from their day pointers and the daily
-    table of the run that answered them. The pointers are broadcast after a
-    size check, so only the referenced runs of the daily table are read.
+    """Every request's present report under ``target``: its rows of the daily
+    table or its range's sums, from the run that answered it. The answers are
+    broadcast after a size check, so the reports are joined where they lie.
     Columns: request_id, kind, log_date, Contract, the report columns, OtherDuration."""
-    parts = []
-    pointers = _read_or_none(spark, f"{target}/days")
-    daily = _read_or_none(spark, f"{target}/daily")
-    if pointers is not None and daily is not None:
-        measures = [c for c in daily.columns if c not in ("log_date", "Contract", "run", OTHER_COLUMN)]
-        rows = daily.join(req.bounded_broadcast(pointers, max_broadcast_rows), ["run", "log_date"])
-        parts.append(rows.select(
-            F.col("request_id").cast("bigint").alias("request_id"), "kind", "log_date", "Contract", *measures,
-            F.when(F.col("kind") == "single_day", F.col(OTHER_COLUMN)).alias(OTHER_COLUMN),
-        ))
-    period = _read_or_none(spark, f"{target}/period")
-    if period is not None:
-        parts.append(period.withColumn("request_id", F.col("request_id").cast("bigint")))
-    if not parts:
+    daily, period = (_read_or_none(spark, f"{target}/{name}") for name in ("daily", "period"))
+    if daily is None or period is None:
         raise FileNotFoundError(f"no request reports under {target}")
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    answers = _current_answers(spark, target)
+    measures = [c for c in daily.columns if c not in ("log_date", "Contract", "run", OTHER_COLUMN)]
+    days = answers.where("kind != 'period'").select(
+        "request_id", "kind", "run", F.explode(F.sequence("start_date", "end_date", F.expr("INTERVAL 1 DAY"))).alias("log_date"))
+    by_day = daily.join(req.bounded_broadcast(days, max_broadcast_rows), ["run", "log_date"]).select(
+        "request_id", "kind", "log_date", "Contract", *measures,
+        F.when(F.col("kind") == "single_day", F.col(OTHER_COLUMN)).alias(OTHER_COLUMN))
+    wanted = answers.where("kind = 'period'").select("request_id", "run", "result_id")
+    summed = period.join(req.bounded_broadcast(wanted, max_broadcast_rows), ["run", "result_id"])
+    return by_day.unionByName(summed.select(*by_day.columns))
 
 
 VALIDATE_REPORT_REQUESTS_SQL = r"""
