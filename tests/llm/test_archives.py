@@ -19,7 +19,7 @@ def _arc(opening: bytes, records: list[tuple[str, int | None, bytes]]) -> bytes:
         named = b"X-No: %d\r\n" % number if number is not None else b""
         content = b"HTTP/1.1 200 OK\r\n" + named + b"\r\n" + payload
         more = b"200 - - 0 f " if opening is V2 else b""
-        out += b"%s 1.2.3.4 20200102030405 text/html %s%d\n%s\n" % (url.encode(), more, len(content), content)
+        out += b"%s 1.2.3.4 20200102030405 text/html %s%d\n%s\n" % (url.encode("utf-8", "surrogateescape"), more, len(content), content)
     return out
 
 
@@ -41,6 +41,14 @@ def test_arc_files_become_warc_records(spark, tmp_path):
     assert got["http://b"].date == "2020-01-02T03:04:05Z"
 
 
+def test_addresses_that_are_not_utf8_survive(spark, tmp_path):
+    (tmp_path / "a.arc").write_bytes(_arc(V1, [("http://a/caf\udce9", 1, b"x"), ("http://a/café", 2, b"y")]))
+    warcs = archives.convert(spark.createDataFrame([(f"file://{tmp_path}/a.arc",)], "path string"), fresh_dir(spark, "test-warc"), "X-No")
+    assert {r.number: r.url for r in archives.read_records(warcs, "X-No").collect()} == {1: "http://a/caf%E9", 2: "http://a/café"}
+    none = archives.convert(spark.createDataFrame([], "path string"), fresh_dir(spark, "test-warc"), "X-No")
+    assert archives.read_records(none, "X-No").count() == 0
+
+
 def test_files_of_other_kinds_are_refused(tmp_path):
     path = tmp_path / "x.arc"
     path.write_bytes(b"hello\nworld\n")

@@ -18,6 +18,7 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -241,6 +242,11 @@ def convert(arcs: DataFrame, folder: str, number_header: str, min_revisit_bytes:
     return write_once(told.mapInPandas(_writer(folder), "path string, records bigint"), "warc-files")
 
 
+def _readable(address: str) -> str:
+    """The address with %XX for each byte that isn't UTF-8, as old archives have them."""
+    return re.sub("[\udc80-\udcff]", lambda m: f"%{ord(m[0]) - 0xDC00:02X}", address)
+
+
 def read_records(warcs: DataFrame, number_header: str) -> DataFrame:
     """The converted records of WARC files (column ``path``), without their payloads.
 
@@ -267,7 +273,7 @@ def read_records(warcs: DataFrame, number_header: str) -> DataFrame:
                         size = int(h.get("X-Payload-Length", len(payload)))
                         first = h.get("X-Refers-To-Number")
                         rows.append((int(number) if number else None, h["WARC-Type"], digest, size,
-                                     int(first) if first else None, h["WARC-Target-URI"], h["WARC-Date"]))
+                                     int(first) if first else None, _readable(h["WARC-Target-URI"]), h["WARC-Date"]))
                 yield pd.DataFrame(rows, columns=columns).astype({"number": "Int64", "refers_to": "Int64"})
 
     schema = "number bigint, record_type string, payload_digest string, payload_bytes bigint, refers_to bigint, url string, date string"
