@@ -15,6 +15,7 @@ from viewtally.sources.day_files import (
     MissingDayFilesError,
     day_paths,
     read_day,
+    read_day_files,
     read_directory,
     read_month,
     read_range,
@@ -102,3 +103,11 @@ def test_duration_type_and_strict_reading(spark, landing):
     assert read_day_files(spark, path, duration_type="double", on_bad_duration="fail").count() == len(DAY_1)
     with pytest.raises(ValueError):
         read_day_files(spark, path, duration_type="int")
+
+
+def test_paths_are_as_written(spark, tmp_path):
+    folder = tmp_path / "box 1%+ä"
+    folder.mkdir()
+    (folder / "20250601.json").write_text('{"_id": "a"}\n')
+    found = read_day_files(spark, [str(folder)], keep_path=True).first()
+    assert found.file_path.endswith("/box 1%+ä/20250601.json")

@@ -58,13 +58,18 @@ def _duration(text: Column, duration_type: str, on_bad: str) -> Column:
     return value
 
 
+def _plain_path(uri: Column) -> Column:
+    """The path as it was written, without the escapes of Spark's URI."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def _flat(raw: DataFrame, duration_type: str = "bigint", on_bad_duration: str = "null", mode: str = "PERMISSIVE",
           keep_path: bool = False) -> DataFrame:
     record = F.from_json("value", RECORD_SCHEMA, JSON_OPTIONS | {"mode": mode})
     src = record.getField("_source")
     text = src.getField("TotalDuration")
     return raw.where(~is_blank(F.col("value"))).select(
-        *([F.col("_metadata.file_path").alias("file_path")] if keep_path else []),
+        *([_plain_path(F.col("_metadata.file_path")).alias("file_path")] if keep_path else []),
         log_date_of(F.col("_metadata.file_name")).alias("log_date"),
         F.col("_metadata.file_name").alias("file_name"),
         record.getField("_id").alias("_id"),
