@@ -170,6 +170,27 @@ def test_licence_families_without_a_version(text, labels):
     assert {d.label for d in licenses.Scanner().scan(text)[2]} == labels
 
 
+# Sentences made up for the test, and their labels; none of them stands in the rules.
+LABELLED = [
+    ("Apache License 2.0", {"apache-2.0"}),
+    ("GNU General Public License v3.0", {"gpl-3.0"}),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", {"mpl-2.0"}),
+    ("The merger is subject to commercial considerations.", set()),
+    ("The course is provided under MIT supervision.", set()),
+    ("The code is available under the MIT licence.", {"mit"}),
+    ("Licensed under MIT", {"mit"}),
+    ("See the GNU Lesser General Public License, version 2.1, for details", {"lgpl-2.1"}),
+    ("A driver needs a licence to drive; all routes are under review", set()),
+    ("The postgresql server runs in accordance with openssl settings", set()),
+    ("You need a commercial license to use it in production.", {"proprietary"}),
+]
+
+
+@pytest.mark.parametrize(("text", "labels"), LABELLED)
+def test_licences_of_labelled_sentences(text, labels):
+    assert {d.label for d in licenses.Scanner().scan(text)[2]} == labels
+
+
 def _greedy(word: bytes, first: set[bytes], later: set[bytes]) -> int:
     count, pieces = 0, first
     while word:

@@ -30,21 +30,21 @@ BASE = {"mit license": "mit", "apache license": "apache", "general public licens
 NAMES = [
     ("mit", r"(?:mit|expat|x11)", ""),
     ("apache-1.1", r"apache (?:software )?(?:license )?(?:version )?1 1", "apache"),
-    ("apache-2.0", r"apache (?:software )?(?:license )?(?:version |v)?2(?: 0)?", "apache"),
-    ("gpl-2.0", r"(?:gnu )?(?:general public license|gpl) ?(?:version |v)?2(?: 0)?", ""),
-    ("gpl-3.0", r"(?:gnu )?(?:general public license|gpl) ?(?:version |v)?3(?: 0)?", ""),
-    ("lgpl-2.1", r"(?:gnu )?(?:lesser general public license|lgpl) ?(?:version |v)?2 1", "l"),
-    ("lgpl-3.0", r"(?:gnu )?(?:lesser general public license|lgpl) ?(?:version |v)?3(?: 0)?", "l"),
-    ("agpl-3.0", r"(?:gnu )?(?:affero general public license|agpl) ?(?:version |v)?3(?: 0)?", "a"),
+    ("apache-2.0", r"apache (?:software )?(?:license )?(?:version |v ?)?2(?: 0)?", "apache"),
+    ("gpl-2.0", r"(?:gnu )?(?:general public license|gpl) ?(?:version |v ?)?2(?: 0)?", ""),
+    ("gpl-3.0", r"(?:gnu )?(?:general public license|gpl) ?(?:version |v ?)?3(?: 0)?", ""),
+    ("lgpl-2.1", r"(?:gnu )?(?:lesser general public license|lgpl) ?(?:version |v ?)?2 1", "l"),
+    ("lgpl-3.0", r"(?:gnu )?(?:lesser general public license|lgpl) ?(?:version |v ?)?3(?: 0)?", "l"),
+    ("agpl-3.0", r"(?:gnu )?(?:affero general public license|agpl) ?(?:version |v ?)?3(?: 0)?", "a"),
     ("bsd-2-clause", r"(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)", "bsd"),
     ("bsd-3-clause", r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)", "bsd"),
     ("bsd-4-clause", r"(?:bsd 4 clause|4 clause bsd|original bsd)", "bsd"),
-    ("mpl-1.1", r"(?:mozilla public license|mpl) ?(?:version |v)?1 1", "m"),
-    ("mpl-2.0", r"(?:mozilla public license|mpl) ?(?:version |v)?2 0", "m"),
-    ("epl-1.0", r"(?:eclipse public license|epl) ?(?:version |v)?1 0", "e"),
-    ("epl-2.0", r"(?:eclipse public license|epl) ?(?:version |v)?2 0", "e"),
-    ("cddl-1.0", r"(?:common development and distribution license|cddl) ?(?:version |v)?1 0", "c"),
-    ("cc0-1.0", r"(?:creative commons zero|cc0|cc 0)(?: (?:version |v)?1 0)?(?: universal)?", "c"),
+    ("mpl-1.1", r"(?:mozilla public license|mpl) ?(?:version |v ?)?1 1", "m"),
+    ("mpl-2.0", r"(?:mozilla public license|mpl) ?(?:version |v ?)?2 0", "m"),
+    ("epl-1.0", r"(?:eclipse public license|epl) ?(?:version |v ?)?1 0", "e"),
+    ("epl-2.0", r"(?:eclipse public license|epl) ?(?:version |v ?)?2 0", "e"),
+    ("cddl-1.0", r"(?:common development and distribution license|cddl) ?(?:version |v ?)?1 0", "c"),
+    ("cc0-1.0", r"(?:creative commons zero|cc0|cc 0)(?: (?:version |v ?)?1 0)?(?: universal)?", "c"),
     ("cc-by-3.0", r"(?:creative commons attribution|cc by) ?3 0", "c"),
     ("cc-by-4.0", r"(?:creative commons attribution|cc by) ?4 0", "c"),
     ("cc-by-sa-3.0", r"(?:creative commons attribution share ?alike|cc by sa) ?3 0", "c"),
@@ -55,13 +55,13 @@ NAMES = [
     ("cc-by-nc-nd-4.0", r"(?:creative commons attribution non ?commercial no ?deriv\w*|cc by nc nd) ?4 0", "c"),
     ("isc", r"(?:isc|internet systems consortium)", ""),
     ("zlib", r"(?:zlib|zlib libpng)", "zlib"),
-    ("bsl-1.0", r"(?:boost software|bsl) ?(?:license )?(?:version |v)?1 0", "b"),
+    ("bsl-1.0", r"(?:boost software|bsl) ?(?:license )?(?:version |v ?)?1 0", "b"),
     ("unlicense", r"(?:the )?unlicense", "unlicense"),
     ("wtfpl", r"(?:do what the fuck you want to public|wtfpl)", ""),
     ("artistic-2.0", r"(?:perl )?artistic (?:license )?2 0", "artistic"),
     ("python-2.0", r"(?:python software foundation|psf|python) (?:license )?(?:version )?2(?: 0)?", "p"),
-    ("ofl-1.1", r"(?:sil )?(?:open font license|ofl) ?(?:version |v)?1 1", ""),
-    ("eupl-1.2", r"(?:european union public licen[cs]e|eupl) ?(?:version |v)?1 2", ""),
+    ("ofl-1.1", r"(?:sil )?(?:open font license|ofl) ?(?:version |v ?)?1 1", ""),
+    ("eupl-1.2", r"(?:european union public licen[cs]e|eupl) ?(?:version |v ?)?1 2", ""),
     ("postgresql", r"postgresql", "postgresql"),
     ("openssl", r"openssl", "openssl"),
     ("ms-pl", r"(?:microsoft public|ms pl)", "m"),
@@ -97,6 +97,25 @@ FAMILIES = [
     ("eupl", r"(?:european union public|eupl)", ""),
 ]
 
+# Names with a version that need no statement around them.
+VERSIONS = [
+    ("apache-1.1", r"apache (?:software )?licen[cs]e (?:version |v ?)?1 1", "apache"),
+    ("apache-2.0", r"apache (?:software )?licen[cs]e (?:version |v ?)?2(?: 0)?", "apache"),
+    ("gpl-2.0", r"(?:gnu )?general public licen[cs]e (?:version |v ?)?2(?: 0)?", "general public"),
+    ("gpl-3.0", r"(?:gnu )?general public licen[cs]e (?:version |v ?)?3(?: 0)?", "general public"),
+    ("lgpl-2.1", r"(?:gnu )?lesser general public licen[cs]e (?:version |v ?)?2 1", "general public"),
+    ("lgpl-3.0", r"(?:gnu )?lesser general public licen[cs]e (?:version |v ?)?3(?: 0)?", "general public"),
+    ("agpl-3.0", r"(?:gnu )?affero general public licen[cs]e (?:version |v ?)?3(?: 0)?", "affero"),
+    ("mpl-1.1", r"mozilla public licen[cs]e (?:version |v ?)?1 1", "mozilla"),
+    ("mpl-2.0", r"mozilla public licen[cs]e (?:version |v ?)?2 0", "mozilla"),
+    ("epl-1.0", r"eclipse public licen[cs]e (?:version |v ?)?1 0", "eclipse"),
+    ("epl-2.0", r"eclipse public licen[cs]e (?:version |v ?)?2 0", "eclipse"),
+    ("eupl-1.2", r"european union public licen[cs]e (?:version |v ?)?1 2", "european"),
+]
+
+# Names that are also plain words or other things. Only a word for licence tells that one is meant.
+PLAIN = {"mit", "isc", "zlib", "postgresql", "openssl", "proprietary"}
+
 # Below all others, so that a rule with a version wins where both match.
 FAMILY_PRIORITY = 0
 
@@ -148,13 +167,18 @@ def rules() -> list[Rule]:
     out = []
     for priority, form, word, confidence in FORMS:
         for label, name, own in NAMES:
-            text = rf"(?<![^ ]){form.format(name=f'(?:{name})')}(?![^ ])"
+            said = form
+            if label in PLAIN and "licen" not in form.partition("{name}")[0]:
+                said = form.replace("(?: licen[cs]e)?", " licen[cs]e")
+            text = rf"(?<![^ ]){said.format(name=f'(?:{name})')}(?![^ ])"
             keywords = {word, own if len(own) > 1 else ""} - {""}
             out.append(Rule(label, re.compile(text.encode()), frozenset(keywords), priority, confidence))
         for label, name, own in FAMILIES:
             text = rf"(?<![^ ]){form.format(name=f'(?:{name})')}(?![^ ])"
             keywords = {word, own if len(own) > 1 else ""} - {""}
             out.append(Rule(label, re.compile(text.encode()), frozenset(keywords), FAMILY_PRIORITY, confidence - 0.1))
+    for label, text, word in VERSIONS:
+        out.append(Rule(label, re.compile(rf"(?<![^ ]){text}(?![^ ])".encode()), frozenset([word]), 2, 0.75))
     for label, text, word in NOTICES:
         out.append(Rule(label, re.compile(rf"(?<![^ ]){text}(?![^ ])".encode()), frozenset([word]), FAMILY_PRIORITY, 0.6))
     for label, text, word in TEXTS:
