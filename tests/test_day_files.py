@@ -11,6 +11,7 @@ import pytest
 from tests.tiny import CATALOG, rows_of
 from viewtally.functions.categories import Categories, spec_from_rows
 from viewtally.operators import reports as ops
+from viewtally.plans.folders import folder_reports
 from viewtally.sources.day_files import (
     MissingDayFilesError,
     day_paths,
@@ -19,6 +20,8 @@ from viewtally.sources.day_files import (
     read_directory,
     read_month,
     read_range,
+    read_tree,
+    tree_day_files,
 )
 
 CATS = Categories(spec_from_rows(CATALOG))
@@ -111,3 +114,30 @@ def test_paths_are_as_written(spark, tmp_path):
     (folder / "20250601.json").write_text('{"_id": "a"}\n')
     found = read_day_files(spark, [str(folder)], keep_path=True).first()
     assert found.file_path.endswith("/box 1%+ä/20250601.json")
+
+
+def test_tree_is_read_by_folder(spark, tmp_path):
+    for folder in ("a", "b 1%/c"):
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "20250601.json").write_text(DAY_3[0] + "\n")
+        (tmp_path / folder / "20250602.json").write_text("")
+        (tmp_path / folder / "20259999.json").write_text(DAY_3[0])
+        (tmp_path / folder / "notes.txt").write_text("not a log")
+    for root in (str(tmp_path), f"file://{tmp_path}/"):
+        assert [(r.file_path, r.log_date.day, r._id) for r in read_tree(spark, root).orderBy("file_path").collect()] == [
+            ("a/20250601.json", 1, "r6"), ("b 1%/c/20250601.json", 1, "r6")]
+        assert "b 1%/c/20250602.json" in tree_day_files(spark, root)
+
+
+def test_reports_of_all_folders(spark, tmp_path):
+    for folder, days in {"007": {1: DAY_1, 2: []}, "b": {1: DAY_3}, "c:1": {1: [], 2: []}}.items():
+        (tmp_path / "in" / folder).mkdir(parents=True)
+        for day, lines in days.items():
+            (tmp_path / "in" / folder / f"2025060{day}.json").write_text("\n".join(lines))
+    out = tmp_path / "out"
+    got = folder_reports(spark, str(tmp_path / "in"), CATS, [("20250601", "20250602")], str(out))
+    sums = [("C1", 10, 12, 0, 0, 0), ("C2", 0, 0, 0, 0, 0), (None, 0, 0, 0, 0, 0)]
+    assert rows_of(got) == sorted([("007", dt.date(2025, 6, 1), kind, *row) for kind in ("period", "stacked") for row in sums], key=repr)
+    assert [(r.folder, r.missing_days) for r in spark.read.json(f"{out}/failed").collect()] == [("b", ["20250602"])]
+    parts = list((out / "reports").glob("*/*/*/part-*.csv"))  # the folder without rows has reports of a header only
+    assert len(parts) == 4 and all(p.read_text().startswith("Contract,TVDuration,") for p in parts)

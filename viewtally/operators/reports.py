@@ -50,13 +50,15 @@ def report_schema(spec: CategorySpec, include_other: bool = False) -> T.StructTy
                         + [T.StructField(c, T.LongType()) for c in columns])
 
 
-def period_report(categorized: DataFrame, spec: CategorySpec, include_other: bool = False) -> DataFrame:
+def period_report(categorized: DataFrame, spec: CategorySpec, include_other: bool = False,
+                  by: Sequence[str] = ()) -> DataFrame:
     """Contract and one duration column per report category, over all input rows.
 
     'Other' rows add to no column unless ``include_other``; a contract with
-    only such rows still gets a row of zeros.
+    only such rows still gets a row of zeros. ``by`` names columns that tell
+    several reports apart.
     """
-    return categorized.groupBy("Contract").agg(*report_measures(spec, include_other))
+    return categorized.groupBy(*by, "Contract").agg(*report_measures(spec, include_other))
 
 
 def report_from_totals(totals: DataFrame, spec: CategorySpec) -> DataFrame:
@@ -66,14 +68,16 @@ def report_from_totals(totals: DataFrame, spec: CategorySpec) -> DataFrame:
 
 
 def stacked_report(
-    categorized: DataFrame, spec: CategorySpec, keep_day: bool = False, include_other: bool = False
+    categorized: DataFrame, spec: CategorySpec, keep_day: bool = False, include_other: bool = False,
+    by: Sequence[str] = ()
 ) -> DataFrame:
     """One fixed-column report row per day and contract.
 
     Without ``keep_day`` the day is dropped, as in the classic layout, and
-    identical rows of different days are legitimate.
+    identical rows of different days are legitimate. ``by`` names columns that
+    tell several reports apart.
     """
-    report = categorized.groupBy("log_date", "Contract").agg(*report_measures(spec, include_other))
+    report = categorized.groupBy(*by, "log_date", "Contract").agg(*report_measures(spec, include_other))
     return report if keep_day else report.drop("log_date")
 
 

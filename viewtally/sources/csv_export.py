@@ -43,6 +43,31 @@ def write_csv(report: DataFrame, path: str, mode: str = "errorifexists", shuffle
     single.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
+_ESCAPED = frozenset("\"#%'*/:=?\\{[]^\x7f") | {chr(i) for i in range(1, 32)}
+
+
+def _folder_value(value: object) -> str:
+    """A value as Spark writes it in a folder's name."""
+    return "".join(f"%{ord(c):02X}" if c in _ESCAPED else c for c in str(value)) or "__HIVE_DEFAULT_PARTITION__"
+
+
+def write_csv_each(reports: DataFrame, keys: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write many reports in one job, each as one CSV part file with a header row.
+
+    The columns of ``keys`` tell the reports apart and name their folders,
+    ``path/<column>=<value>/...``. A report of ``keys`` without rows gets a
+    header-only file.
+    """
+    names = keys.columns
+    reports.repartition(*names).write.mode(mode).partitionBy(*names).options(**CSV_OPTIONS).csv(path)
+    schema = T.StructType([T.StructField("value", T.StringType()), *keys.schema.fields])
+    filled = keys.sparkSession.read.schema(schema).text(path).select(*names).distinct()
+    same = [F.coalesce(keys[n].cast("string"), F.lit("")) == F.coalesce(filled[n].cast("string"), F.lit("")) for n in names]
+    for key in keys.join(filled, same, "left_anti").collect():
+        place = "/".join(f"{n}={_folder_value(key[n])}" for n in names)
+        write_csv(reports.limit(0).drop(*names), f"{path}/{place}", mode)
+
+
 # On reading, only an unquoted empty field is null: a text that never occurs
 # in a report stands in as the null marker, so a quoted "" stays an empty string.
 READ_NULL_MARKER = "\u0000"

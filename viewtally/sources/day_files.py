@@ -15,7 +15,9 @@ the lines instead (``operators.ingest``).
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,6 +98,32 @@ def read_day_files(spark: SparkSession, paths: Sequence[str], mode: str = "PERMI
     return _flat(spark.read.text(list(paths)), duration_type, on_bad_duration, mode, keep_path)
 
 
+def _tree(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.option("pathGlobFilter", DAY_FILE_GLOB).option("recursiveFileLookup", "true").text(root)
+
+
+def _below(root: str) -> str:
+    """The part of a file's URI that leads to what lies in ``root``."""
+    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", root).rstrip("/") + "/"
+
+
+def tree_day_files(spark: SparkSession, root: str) -> list[str]:
+    """Paths, from ``root``, of the files named like day files in its folders; empty ones too."""
+    return sorted(unquote(f).split(_below(root), 1)[1] for f in _tree(spark, root).inputFiles())
+
+
+def read_tree(spark: SparkSession, root: str) -> DataFrame:
+    """The log of every day file in the folders below ``root``, read in one scan.
+
+    The folders are listed, not the single files, so their number doesn't
+    matter. Other files are never opened. ``file_path`` is the path from ``root``.
+    """
+    raw = _tree(spark, root).where(log_date_of(F.col("_metadata.file_name")).isNotNull())
+    path, below = F.col("file_path"), F.lit(_below(root))
+    relative = F.substring(path, F.instr(path, below) + F.length(below), F.length(path))
+    return _flat(raw, keep_path=True).withColumn("file_path", relative)
+
+
 def read_day(spark: SparkSession, directory: str, day: str, **options) -> DataFrame:
     """One day's log (``options`` as for :func:`read_day_files`)."""
     return read_day_files(spark, day_paths(directory, day, day), **options)
