@@ -6,6 +6,7 @@ with the reports they ask for."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from viewtally.operators import reports as ops
 from viewtally.operators import requests as req
 from viewtally.plans import audits, reports
 from viewtally.plans import requests as request_jobs
-from viewtally.sources.tables import read_categories, read_log
+from viewtally.sources.tables import read_categories, read_log, read_table
 
 
 def physical(df) -> str:
@@ -191,3 +192,12 @@ def test_dyadic_blocks_cover_each_range_exactly_once(spark):
         days = sorted(d for lv, b in blocks[i] for d in range(b * 2 ** lv, (b + 1) * 2 ** lv))
         assert days == list(range((s - epoch).days, (e - epoch).days + 1))
         assert len(blocks[i]) <= 2 * max(1, ((e - s).days + 1).bit_length())
+
+
+def test_period_requests_shuffle_only_daily_rows(spark, sf001):
+    cats = read_categories(spark, sf001)
+    daily = req.daily_contract_totals(cats.apply(read_log(spark, sf001)), cats.spec).localCheckpoint()
+    outcomes = req.request_outcomes(req.request_plan(read_table(spark, sf001, "report_requests")), daily)
+    plan = req.period_rows(outcomes, daily, cats.spec)._jdf.queryExecution().executedPlan().toString()
+    shuffles = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert [s.split("#")[0] for s in shuffles if "Contract" in s] == ["Contract"]

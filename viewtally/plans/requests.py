@@ -113,7 +113,9 @@ def run_report_requests(spark: SparkSession, base_dir: str, target: str | None =
 
     ranges = outcomes.where("request_id = result_id").withColumn("status", F.lit("ok"))
     results = req.period_rows(ranges, daily, spec).withColumnRenamed("request_id", "result_id")
-    results.write.mode("errorifexists").parquet(f"{target}/period/run={run}")
+    # equal sums of a contract side by side take little room in the files
+    measures = [c for c in daily.columns if c not in ("log_date", "Contract", OTHER_COLUMN)]
+    results.sortWithinPartitions("Contract", *measures).write.mode("errorifexists").parquet(f"{target}/period/run={run}")
     outcomes.write.mode("errorifexists").parquet(f"{target}/outcomes/run={run}")
     return spark.read.parquet(f"{target}/outcomes/run={run}").drop("result_id")
 
