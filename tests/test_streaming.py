@@ -174,3 +174,12 @@ def test_silent_contracts_are_told_once(spark):
             silence.silence_stream(spark, f"{root}/landing", f"{root}/out", f"{root}/ckpt").awaitTermination()
             start = stop
         assert rows_of(silence.current_alerts(spark, f"{root}/out")) == want
+
+
+def test_streams_keep_small_states(spark):
+    # Made-up records. Sessions are Spark's own.
+    root = fresh_dir(spark, "stream-state-test")
+    _land(f"{root}/landing", "part-1.parquet", WAVE_1)
+    query = silence.silence_stream(spark, f"{root}/landing", f"{root}/alerts", f"{root}/ckpt-1")
+    query.awaitTermination()
+    assert "session" in query.lastProgress["stateOperators"][0]["operatorName"].lower()

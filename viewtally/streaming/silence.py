@@ -1,9 +1,11 @@
 """Alerts for contracts from which nothing arrives any more.
 
-The state has one row per contract: when it was last heard from. A timer tells
-when the stream has gone seven days beyond that, so that an alert doesn't wait
-for the contract's next row. Arrivals are first reduced to spans without a
-silence, so that a contract with many rows is a few spans by the time it meets its state.
+A contract's arrivals are a session as long as none comes over seven days after
+the one before. Spark keeps one open session per contract in its state and
+passes it on when the stream has gone seven days beyond its last arrival, so an
+alert doesn't wait for the contract's next row. Arrivals are first reduced to
+spans without a silence, so that a contract with many rows is a few spans by the
+time it meets its state.
 """
 
 from __future__ import annotations
@@ -15,7 +17,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..sources.tables import VIEW_LOG_SCHEMA, flatten_log
 from .jobs import start_query, batch_writer, read_stream
@@ -32,23 +33,6 @@ def _spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield rows.groupby(begins.cumsum()).agg(Contract=("Contract", "first"), first=("seen", "min"), last=("seen", "max"))
 
 
-def _alerts(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        silent = [state.get[0]]
-        state.remove()
-    else:
-        last, silent = state.get[0] if state.exists else None, []
-        spans = pd.concat(parts).sort_values("first")
-        for first, end in zip(spans["first"].tolist(), spans["last"].tolist(), strict=True):
-            if last is not None and first - last > _MICROS:
-                silent.append(last)
-            last = end if last is None else max(last, end)
-        state.update((last,))
-        # the watermark is a millisecond behind the newest arrival, and so is the timer
-        state.setTimeoutTimestamp((last + _MICROS) // 1000 - 1)
-    yield pd.DataFrame({"Contract": key[0], "last": silent})
-
-
 def silence_stream(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
                    max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Write an alert for each silence of over seven days (to the millisecond), once.
@@ -61,8 +45,12 @@ def silence_stream(spark: SparkSession, source_dir: str, target: str, checkpoint
     seen = F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, ingest_ts)")
     spans = log.where("Contract IS NOT NULL AND ingest_ts IS NOT NULL").select("Contract", seen.alias("seen")).mapInPandas(
         _spans, "Contract string, first bigint, last bigint")
-    alerts = spans.withColumn("at", F.timestamp_micros("last")).withWatermark("at", "1 millisecond").groupBy("Contract").applyInPandasWithState(
-        _alerts, "Contract string, last bigint", "last bigint", "append", GroupStateTimeout.EventTimeTimeout)
+    # a session ends where an arrival would no longer belong to it: a microsecond after seven days
+    lasts = F.make_interval(secs=((F.col("last") - F.col("begin") + _MICROS + 1) / F.lit(1_000_000)).cast("decimal(18,6)"))
+    # a span's last arrival is a row too, since the newest row tells how far the stream has come
+    begins = spans.select("Contract", "last", F.explode(F.array_distinct(F.array("first", "last"))).alias("begin"))
+    sessions = begins.withColumn("at", F.timestamp_micros("begin")).withWatermark("at", "0 milliseconds")
+    alerts = sessions.groupBy("Contract", F.session_window("at", lasts)).agg(F.max("last").alias("last"))
     last = F.expr(f"timestampadd(MICROSECOND, last, {_EPOCH})")
     rows = alerts.select("Contract", last.alias("last_seen"), (last + F.expr(f"INTERVAL {SILENCE.days} DAYS")).alias("alert_at"))
     return start_query(rows, batch_writer(target), checkpoint, "append", available_now, "silent_contracts")
