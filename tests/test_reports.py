@@ -224,3 +224,16 @@ def test_large_catalog_join_path_matches_inline_mapping(spark, sf001):
     assert rows_of(joined.apply(log).select(*cols)) == rows_of(inline.apply(log).select(*cols))
     assert rows_of(ops.period_report(joined.apply(log), joined.spec)) == rows_of(
         ops.period_report(inline.apply(log), inline.spec))
+
+
+def test_exports_are_read_in_parts_unless_values_hold_line_breaks(spark, tmp_path):
+    rows = [(f"C{i}", i, 0, 0, 0, 0) for i in range(2000)]
+    for name, more in (("plain", []), ("broken", [("a\nb", 1, 0, 0, 0, 0), ('"', 1, 0, 0, 0, 0), ("c\rd", 1, 0, 0, 0, 0)])):
+        write_csv(spark.createDataFrame(rows + more, REPORT_SCHEMA), str(tmp_path / name))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "8000")
+        try:
+            back = read_csv(spark, str(tmp_path / name), REPORT_SCHEMA)
+            assert (back.rdd.getNumPartitions() > 1) == (not more)
+            assert sorted(map(tuple, back.collect())) == sorted(rows + more)
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")

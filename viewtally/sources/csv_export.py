@@ -1,8 +1,9 @@
 """Report exports: one CSV file with a header, and reading it back.
 
 A report is small next to the log it summarises, so it is written by a single
-task into one part file. ``shuffle=True`` (the default) adds a shuffle in
-front of that task, so the aggregation itself still runs in parallel;
+task into one part file. ``shuffle=True`` (the default) first keeps the report
+in parquet files, sorted by its first column, so the aggregation itself still
+runs in parallel and the one task reads a few bytes a row;
 ``coalesce(1)`` would pull the whole final aggregation into the one task.
 Values survive a round trip unchanged: quotes are doubled, surrounding spaces
 are kept, and null is written as an empty field while an empty string is
@@ -19,6 +20,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import fresh_dir
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -39,8 +42,11 @@ def write_csv(report: DataFrame, path: str, mode: str = "errorifexists", shuffle
     """
     if mode not in SAVE_MODES:
         raise ValueError(f"unknown save mode {mode!r}; expected one of {SAVE_MODES}")
-    single = report.repartition(1) if shuffle else report.coalesce(1)
-    single.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    if shuffle:
+        path_kept, first = fresh_dir(report.sparkSession, "report-rows"), f"`{report.columns[0]}`"
+        report.repartition(first).sortWithinPartitions(first).write.option("compression", "zstd").parquet(path_kept)
+        report = report.sparkSession.read.schema(report.schema).parquet(path_kept)
+    report.coalesce(1).write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
 _ESCAPED = frozenset("\"#%'*/:=?\\{[]^\x7f") | {chr(i) for i in range(1, 32)}
@@ -74,11 +80,18 @@ READ_NULL_MARKER = "\u0000"
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an export back with a declared schema (never inferred)."""
+    """Read an export back with a declared schema (never inferred).
+
+    A file whose values hold line breaks must be read by one task. A line with
+    an odd number of quotes tells of one; other files are read in parts.
+    """
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    broken = lines.where(F.col("value").contains("\r") | (quotes % 2 != 0))
     return (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
-        .option("multiLine", "true")
+        .option("multiLine", str(not broken.isEmpty()).lower())
         .option("enforceSchema", "false")
         .option("nullValue", READ_NULL_MARKER)
         .csv(path)
