@@ -17,6 +17,7 @@ from viewtally.functions.json_lines import INTEGER_TEXT_PATTERN
 from viewtally.operators import audits as aud
 from viewtally.operators import reports as ops
 from viewtally.operators import requests as req
+from viewtally.operators.versions import latest_versions
 from viewtally.plans import audits, reports
 from viewtally.plans import requests as request_jobs
 from viewtally.sources.tables import read_categories, read_log, read_table
@@ -194,6 +195,11 @@ def test_dyadic_blocks_cover_each_range_exactly_once(spark):
         assert len(blocks[i]) <= 2 * max(1, ((e - s).days + 1).bit_length())
 
 
+def test_latest_versions_shuffle_each_value_once(spark, sf001):
+    plan = latest_versions(read_log(spark, sf001).drop("log_date"))._jdf.queryExecution().executedPlan().toString()
+    assert "max(struct(" in plan and "max_by" not in plan
+
+
 def test_period_requests_shuffle_only_daily_rows(spark, sf001):
     cats = read_categories(spark, sf001)
     daily = req.daily_contract_totals(cats.apply(read_log(spark, sf001)), cats.spec).localCheckpoint()

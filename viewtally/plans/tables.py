@@ -129,7 +129,7 @@ def merge_by_id(spark: SparkSession, incoming: DataFrame, root: str) -> DataFram
     if bases and name <= bases[-1]:
         # The clock is behind the newest base; sort the delta after it anyway.
         name = f"{bases[-1]}+{uuid.uuid4().hex[:8]}"
-    incoming.select(*RECORD_COLUMNS).write.mode("errorifexists").parquet(f"{root}/deltas/delta={name}")
+    incoming.select(*RECORD_COLUMNS).write.mode("errorifexists").option("compression", "zstd").parquet(f"{root}/deltas/delta={name}")
     return current_records(spark, root)
 
 
@@ -145,7 +145,7 @@ def compact_records(spark: SparkSession, root: str) -> str | None:
     if not deltas or (bases and bases[-1] >= deltas[-1]):
         return None
     upto = deltas[-1]
-    latest_versions(_record_rows(spark, root, upto)).write.mode("errorifexists").parquet(
+    latest_versions(_record_rows(spark, root, upto)).write.mode("errorifexists").option("compression", "zstd").parquet(
         f"{root}/bases/base={upto}")
     return upto
 
