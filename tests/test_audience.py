@@ -12,7 +12,7 @@ import pytest
 
 from tests.helpers import assert_same
 from tests.tiny import record, write_dir
-from viewtally.operators.audience import level_periods
+from viewtally.operators.audience import level_periods, viewing_cube
 from viewtally.plans import audience
 from viewtally.sources.tables import read_categories, read_log
 
@@ -145,3 +145,10 @@ def test_churn_risk_ranks_the_silent_and_ignores_the_future(spark, sf01):
     above = np.mean([(s > np.array(other)).mean() + (s == np.array(other)).mean() / 2 for s in silent])
     assert above >= 0.75 and abs(np.mean(silent + other) - len(silent) / len(rows)) <= 0.1
     assert all(r.fell_silent is None and 0 <= r.score <= 1 for r in found if r.week_start != past)
+
+
+def test_cube_is_the_same_in_small_tasks(spark, sf001):
+    log = read_categories(spark, sf001).apply(read_log(spark, sf001))
+    cube = viewing_cube(log, rows_a_task=50)
+    assert_same(cube, audience.VIEWING_CUBE_SQL, sf001)
+    assert "count(distinct" not in cube._jdf.queryExecution().toString()

@@ -12,18 +12,39 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import write_once
+
 MIN_PERIOD_DAYS = 7
 
+# Rows of one contract, week, category and weekday that one task of the cube takes.
+CUBE_ROWS_A_TASK = 200_000
+
 
-def viewing_cube(categorized: DataFrame) -> DataFrame:
+def viewing_cube(categorized: DataFrame, rows_a_task: int = CUBE_ROWS_A_TASK) -> DataFrame:
     """Contracts and viewing time for every combination of week, category and
-    weekday, with all subtotals. A column that a subtotal leaves out is null."""
+    weekday, with all subtotals. A column that a subtotal leaves out is null.
+
+    A contract's rows are brought together, in tasks of about ``rows_a_task``
+    rows, and each of its combinations is counted there once; viewing time needs
+    no contracts and is summed apart.
+    """
+    levels = ["week_start", "category", "weekday"]
     week = F.date_trunc("week", F.col("log_date")).cast("date")
-    rows = categorized.where("log_date IS NOT NULL").groupBy(
+    rows = write_once(categorized.where("log_date IS NOT NULL").groupBy(
         week.alias("week_start"), F.col("Category").alias("category"), (F.weekday("log_date") + 1).alias("weekday"), "Contract"
-    ).agg(F.sum("TotalDuration").alias("duration"))
-    return rows.cube("week_start", "category", "weekday").agg(
-        F.count_distinct("Contract").alias("n_contracts"), F.coalesce(F.sum("duration"), F.lit(0)).cast("bigint").alias("total_duration")
+    ).agg(F.sum("TotalDuration").alias("duration")), "contract-weekdays")
+    durations = rows.groupBy(*levels).agg(F.sum("duration").alias("duration")).cube(*levels).agg(F.sum("duration").alias("duration"))
+
+    subsets = [[c for i, c in enumerate(levels) if bits >> i & 1] for bits in range(2 ** len(levels))]
+    combinations = F.array(*[F.struct(*[(F.col(c) if c in kept else F.lit(None).cast(rows.schema[c].dataType)).alias(c) for c in levels])
+                             for kept in subsets])
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // rows_a_task + 1)
+    found = rows.where("Contract IS NOT NULL").repartition(tasks, "Contract").select("Contract", F.explode(combinations).alias("at"))
+    contracts = found.select("Contract", "at.*").distinct().groupBy(*levels).agg(F.count(F.lit(1)).alias("n_contracts"))
+
+    both = durations.withColumn("n_contracts", F.lit(0)).unionByName(contracts.withColumn("duration", F.lit(None).cast("bigint")))
+    return both.groupBy(*levels).agg(
+        F.sum("n_contracts").alias("n_contracts"), F.coalesce(F.sum("duration"), F.lit(0)).cast("bigint").alias("total_duration")
     )
 
 
