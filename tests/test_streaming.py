@@ -177,9 +177,12 @@ def test_silent_contracts_are_told_once(spark):
 
 
 def test_streams_keep_small_states(spark):
-    # Made-up records. Sessions are Spark's own.
+    # Made-up records. Sessions are Spark's own; a first arrival is kept once, not again as its rank.
     root = fresh_dir(spark, "stream-state-test")
     _land(f"{root}/landing", "part-1.parquet", WAVE_1)
     query = silence.silence_stream(spark, f"{root}/landing", f"{root}/alerts", f"{root}/ckpt-1")
     query.awaitTermination()
     assert "session" in query.lastProgress["stateOperators"][0]["operatorName"].lower()
+    query = jobs.dedupe_stream(spark, f"{root}/landing", f"{root}/firsts", f"{root}/ckpt-2")
+    query.awaitTermination()
+    assert "min_by" not in query._jsq.explainInternal(True)

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.categories import Categories
 from ..operators import ingest as ing
 from ..operators.reports import report_measures
-from ..operators.versions import RECORD_COLUMNS, VERSION_ORDER
+from ..operators.versions import RECORD_COLUMNS, version_row
 from ..sources.tables import LOG_LINES_SCHEMA, VIEW_LOG_SCHEMA, flatten_log
 
 BATCH_COLUMN = "batch_id"
@@ -199,10 +199,6 @@ def final_daily_report(spark: SparkSession, target: str, late_target: str, cats:
 # ------------------------------------------------------------ dedupe by record id
 
 
-def _order_key(columns: Sequence[str]) -> Column:
-    return F.struct(*[F.col(c) for c in columns])
-
-
 def dedupe_stream(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
                   max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Pass the first arrival of every record id.
@@ -214,9 +210,7 @@ def dedupe_stream(spark: SparkSession, source_dir: str, target: str, checkpoint:
     """
     log = flatten_log(read_stream(spark, source_dir, VIEW_LOG_SCHEMA, max_files_per_trigger))
     values = [c for c in RECORD_COLUMNS if c != "_id"]
-    firsts = log.groupBy("_id").agg(
-        F.min_by(F.struct(*values), _order_key(VERSION_ORDER)).alias("__row")
-    ).select("_id", *[F.col(f"__row.{c}").alias(c) for c in values])
+    firsts = log.groupBy("_id").agg(F.min(version_row(RECORD_COLUMNS)).alias("__row")).select("_id", *[F.col(f"__row.{c}").alias(c) for c in values])
     return start_query(firsts, batch_writer(target), checkpoint, "update", available_now, "dedupe_by_id")
 
 
