@@ -129,6 +129,14 @@ def test_tree_is_read_by_folder(spark, tmp_path):
         assert "b 1%/c/20250602.json" in tree_day_files(spark, root)
 
 
+def test_rows_take_their_day_without_a_date_format(spark, tmp_path):
+    for name in ("20240229", "20230229", "20250631"):
+        (tmp_path / f"{name}.json").write_text(DAY_3[0] + "\n")
+    rows = read_tree(spark, str(tmp_path))
+    assert [r.log_date for r in rows.collect()] == [dt.date(2024, 2, 29)]
+    assert "yyyyMMdd" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_reports_of_all_folders(spark, tmp_path):
     for folder, days in {"007": {1: DAY_1, 2: []}, "b": {1: DAY_3}, "c:1": {1: [], 2: []}}.items():
         (tmp_path / "in" / folder).mkdir(parents=True)

@@ -62,7 +62,8 @@ def _duration(text: Column, duration_type: str, on_bad: str) -> Column:
 
 def _plain_path(uri: Column) -> Column:
     """The path as it was written, without the escapes of Spark's URI."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.when(F.contains(uri, F.lit("%")), decoded).otherwise(uri)
 
 
 def _flat(raw: DataFrame, duration_type: str = "bigint", on_bad_duration: str = "null", mode: str = "PERMISSIVE",
