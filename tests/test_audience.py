@@ -13,6 +13,7 @@ import pytest
 from tests.helpers import assert_same
 from tests.tiny import record, write_dir
 from viewtally.operators.audience import level_periods, viewing_cube
+from viewtally.operators.baskets import app_combinations
 from viewtally.plans import audience
 from viewtally.sources.tables import read_categories, read_log
 
@@ -66,6 +67,27 @@ def test_app_combinations_are_those_of_a_full_count(spark, tables):
         assert r.support == pytest.approx(r.n_baskets / len(used)) and r.lift == pytest.approx(r.support / chance)
 
 
+def test_app_combinations_read_the_log_once(spark):
+    # Made-up records: repeats, missing values, and an app in half of the baskets.
+    days = [dt.date(2025, 6, 1), dt.date(2025, 6, 2)]
+    rows = [(c, d, app) for c in ("A", "B") for d in days for app in ("VOD", "VOD", "SPORT", None)]
+    rows += [("A", days[0], "CHILD"), ("B", days[0], "CHILD"), (None, days[0], "RELAX"), ("C", None, "RELAX")]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    log = spark.createDataFrame(rows, "Contract string, log_date date, AppName string")
+    got = app_combinations(log.mapInArrow(counted, log.schema)).collect()
+    assert {tuple(r.apps): r.n_baskets for r in got} == {
+        ("SPORT", "VOD"): 4, ("CHILD", "VOD"): 2, ("CHILD", "SPORT"): 2, ("CHILD", "SPORT", "VOD"): 2}
+    assert all(r.lift == 1 for r in got)
+    assert read.value == len(rows)
+    assert app_combinations(log.limit(0)).collect() == []
+
+
 def test_forecasts_are_those_of_a_plain_loop(spark, tables):
     def forecast(values: list[float]) -> float | None:
         out = None

App combinations: read the log once (app_combinations)

Symptom: finding apps used together read the whole log three times and shuffled it each time.
Evidence: over 3,075,000 log rows, 12.2 million rows were read and 97 MB shuffled; three stages scanned the log and built the same sets of apps per contract and day.
Fix: those sets are built once and kept until FP-growth is done, in place of the larger copy that it kept itself, and the frequent sets are written once for the steps that use them.
Effect: at 1 GB of input CPU 781 -> 515 s, shuffle 1.05 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 1.03 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 168 -> 1 MB; at 6 GB of input CPU 3538 -> 1570 s, shuffle 6.32 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 15.74 -> 6.19 GB, longest task 20 -> 26 s, peak JVM execution memory of a task 570 -> 1 MB; with hot keys, at 1 GB of input CPU 745 -> 502 s, shuffle 1.05 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 1.03 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 168 -> 1 MB.

@@ -6,6 +6,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import write_once
+from ..sources.csv_export import persisted
+
 MIN_PER_CENT = 1
 
 
@@ -18,11 +21,13 @@ def app_combinations(log: DataFrame, min_per_cent: int = MIN_PER_CENT) -> DataFr
     themselves are looked up for the lift, and there are at most as many as a day
     has apps, times ``100 / min_per_cent``.
     """
-    baskets = log.dropna(subset=["Contract", "AppName", "log_date"]).groupBy("Contract", "log_date").agg(F.collect_set("AppName").alias("items"))
-    total = baskets.count()
-    # a hair less, as the product with the total may come out above a whole number
-    found = FPGrowth(itemsCol="items", minSupport=min_per_cent / 100 * (1 - 1e-9)).fit(baskets).freqItemsets
-    found = found.where(F.col("freq") * 100 >= F.lit(min_per_cent) * total)
+    baskets = log.dropna(subset=["Contract", "AppName", "log_date"]).groupBy("Contract", "log_date").agg(F.collect_set("AppName").alias("items")).select("items")
+    # FP-growth goes through the baskets several times, and once more for each use of its sets
+    with persisted(baskets):
+        total = baskets.count()
+        # a hair less, as the product with the total may come out above a whole number
+        found = FPGrowth(itemsCol="items", minSupport=min_per_cent / 100 * (1 - 1e-9)).fit(baskets).freqItemsets
+        found = write_once(found.where(F.col("freq") * 100 >= F.lit(min_per_cent) * total), "frequent-apps")
     alone = found.where(F.size("items") == 1).agg(F.map_from_entries(F.collect_list(F.struct(F.col("items")[0], "freq")))).scalar()
     sets = found.where(F.size("items") > 1).select(F.array_sort("items").alias("apps"), F.col("freq").alias("n_baskets"), alone.alias("alone"))
     chance = F.aggregate("apps", F.lit(1.0), lambda so_far, app: so_far * F.col("alone")[app] / total)
