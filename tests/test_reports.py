@@ -9,10 +9,12 @@ import pytest
 
 from tests.tiny import record, rows_of, write_dir
 from viewtally.functions.days import month_range, resolve_range
+from viewtally.operators.versions import latest_versions
 from viewtally.plans import reports, tables
 from viewtally.plans.reports import MissingDaysError
 from viewtally.session import fresh_dir
 from viewtally.sources.csv_export import part_files, read_csv, write_csv
+from viewtally.sources.tables import read_log
 from viewtally.plans.ingest import REPORT_SCHEMA
 
 REPORT_COLUMNS = ["Contract", "TVDuration", "MovieDuration", "ChildDuration", "SportDuration", "RelaxDuration"]
@@ -150,6 +152,18 @@ def test_merge_by_id_ignores_batching_reruns_and_compaction(spark, tiny):
     assert [r.TotalDuration for r in one.collect() if r._id == "a1"] == [10]
 
 
+def test_merge_by_id_runs_one_job(spark, tiny):
+    root, log = fresh_dir(spark, "merge-jobs"), read_log(spark, tiny)
+    tables.merge_by_id(spark, log, root)
+    tables.compact_records(spark, root)
+    tables.merge_by_id(spark, log, root)
+    spark.sparkContext.setJobGroup("merge-jobs", "one more merge")
+    merged = tables.merge_by_id(spark, log, root)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert rows_of(merged) == rows_of(latest_versions(log.drop("log_date")))
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("merge-jobs")) == 1
+
+
 def test_write_with_preview_computes_once_and_returns_first_rows(spark, tiny, tmp_path):
     from viewtally.sources.csv_export import write_csv_with_preview
 

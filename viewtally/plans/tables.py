@@ -82,7 +82,8 @@ def append_day_to_stacked(spark: SparkSession, base_dir: str, start: str = DEFAU
 def _names(spark: SparkSession, folder: str, key: str) -> list[str]:
     """Values of the ``key=<value>`` sub-folders of ``folder`` that hold files."""
     try:
-        files = spark.read.parquet(folder).inputFiles()
+        # with the schema given, no job opens files only to find it
+        files = spark.read.schema(RECORDS_SCHEMA).parquet(folder).inputFiles()
     except AnalysisException:
         return []
     found = {part.split("=", 1)[1] for f in files for part in f.split("/") if part.startswith(f"{key}=")}
